@@ -73,8 +73,8 @@ def with_dense_id(df: DataFrame, id_col: str, order_cols: list[str | Column], st
 
     Ids depend only on the data and the order, never on partitioning or files.
     """
-    out = prefix_sums(df, [], order_cols, {"_pos": F.lit(1).cast("long")}, num_partitions)
-    return out.withColumn(id_col, (F.col("_pos") + F.lit(start - 1)).cast("long")).drop("_pos")
+    out = prefix_sums(df, [], order_cols, {"_dense_position": F.lit(1).cast("long")}, num_partitions)
+    return out.withColumn(id_col, (F.col("_dense_position") + F.lit(start - 1)).cast("long")).drop("_dense_position")
 
 
 def with_group_position(df: DataFrame, group_cols: list[str], order_cols: list[str | Column],
@@ -97,3 +97,26 @@ def first_by_order(df: DataFrame, key_cols: list[str], order_cols: list[str], va
     )
     return picked.select(*key_cols, *[F.col(f"_first.{c}").alias(c) for c in value_cols],
                          *[F.col(f"_order.{c}").alias(f"first_{c}") for c in order_cols])
+
+
+def insert_if_absent(dim: DataFrame, id_col: str, name_col: str, candidates: DataFrame,
+                     order_cols: list[str]) -> DataFrame:
+    """Add candidate names not yet in ``dim`` (ignoring case and accents), keeping ids.
+
+    Each new name is spelled as on its first candidate row by ``order_cols``
+    (ties: smallest spelling) and gets the next ids after the largest existing
+    one, in that first-row order. Returns the whole dimension with ``is_new``.
+    """
+    from reelhouse.functions.text import fold
+
+    existing = dim.select(fold(F.col(name_col)).alias("_k")).distinct()
+    fresh = candidates.filter(F.col(name_col).isNotNull()).withColumn("_k", fold(F.col(name_col)))
+    fresh = fresh.join(existing, "_k", "left_anti")
+    first = first_by_order(fresh, ["_k"], [*order_cols, name_col], [name_col])
+    first_order = [f"first_{c}" for c in order_cols]
+    numbered = with_dense_id(first, "_pos", [*first_order, name_col])
+    top = dim.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_m")).scalar()
+    added = numbered.select(F.col(name_col), (F.col("_pos") + top).cast("long").alias(id_col),
+                            F.lit(True).alias("is_new"))
+    kept = dim.select(F.col(name_col), F.col(id_col).cast("long"), F.lit(False).alias("is_new"))
+    return kept.unionByName(added)

@@ -146,7 +146,9 @@ def full_load(staging: DataFrame, store: VersionedStore, stop_after: int | None
 def open_load(store: VersionedStore, version: int | None = None) -> FullLoad:
     v = version if version is not None else store.versions()[-1]
     star = Star(**{t: store.read(t, v) for t in STAR_TABLES})
-    return FullLoad(store, v, star, store.read("quarantine", v), store.read("duplicate_report", v))
+    tables = store.manifest(v)["tables"]
+    extra = {t: store.read(t, v) if t in tables else None for t in ("quarantine", "duplicate_report")}
+    return FullLoad(store, v, star, extra["quarantine"], extra["duplicate_report"])
 
 
 _LOADS: dict[tuple[str, str], FullLoad] = {}
