@@ -18,37 +18,43 @@ from pyspark.sql import functions as F
 
 
 def _accent_table() -> tuple[str, str]:
-    """Map every precomposed Latin letter to its unaccented base letter.
+    """Map lower-case accented Latin letters to their base letter; list marks to delete.
 
     The table is derived by rule: a code point from the Latin-1 Supplement,
-    Latin Extended-A/B or Latin Extended Additional blocks whose canonical
-    decomposition is an ASCII letter followed only by combining marks maps to
-    that ASCII letter.
+    Latin Extended-A/B or Latin Extended Additional blocks, taken in lower case,
+    whose canonical decomposition is an ASCII letter followed only by combining
+    marks maps to that letter. The combining diacritical marks (U+0300-U+036F)
+    come last in the source string with no counterpart, so ``translate``
+    deletes them; text stored in decomposed form folds the same way.
     """
     src, dst = [], []
     blocks = itertools.chain(range(0x00C0, 0x0250), range(0x1E00, 0x1F00))
     for cp in blocks:
-        ch = chr(cp)
+        ch = chr(cp).lower()
+        if len(ch) != 1 or ch in src:
+            continue
         decomposed = unicodedata.normalize("NFD", ch)
         base, marks = decomposed[0], decomposed[1:]
         if marks and base.isascii() and base.isalpha() and all(unicodedata.combining(m) for m in marks):
             src.append(ch)
-            dst.append(base)
-    return "".join(src), "".join(dst)
+            dst.append(base.lower())
+    marks = [chr(cp) for cp in range(0x0300, 0x0370)]
+    return "".join(src + marks), "".join(dst)
 
 
 ACCENTED, UNACCENTED = _accent_table()
+_PY_TABLE = {ord(a): (UNACCENTED[i] if i < len(UNACCENTED) else None) for i, a in enumerate(ACCENTED)}
 
 
 def fold(col: Column | str) -> Column:
     """Case- and accent-insensitive comparison key; NULL stays NULL, spaces count."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.translate(c, ACCENTED, UNACCENTED))
+    return F.translate(F.lower(c), ACCENTED, UNACCENTED)
 
 
 def fold_sql(expr: str) -> str:
     """The same key as ``fold`` written as Spark SQL text around ``expr``."""
-    return f"lower(translate({expr}, '{ACCENTED}', '{UNACCENTED}'))"
+    return f"translate(lower({expr}), '{ACCENTED}', '{UNACCENTED}')"
 
 
 def contains_folded(haystack: Column, needle: str) -> Column:
@@ -57,8 +63,7 @@ def contains_folded(haystack: Column, needle: str) -> Column:
 
 
 def _fold_literal(text: str) -> str:
-    table = str.maketrans(ACCENTED, UNACCENTED)
-    return text.translate(table).lower()
+    return text.lower().translate(_PY_TABLE)
 
 
 def fold_literal(text: str) -> str:

@@ -57,14 +57,16 @@ def content_version_key(prefix: str = "_kv_") -> list[Column]:
     return [fold(F.col(c)).alias(f"{prefix}{c}") for c in CONTENT_COLUMNS]
 
 
-def quarantine(rows: DataFrame, limits: dict[str, dict[str, int]] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Split cleansed rows into (kept, rejected-with-reason); the first reason wins.
+def quarantine_reasons(rows: DataFrame, limits: dict[str, dict[str, int]] | None = None) -> DataFrame:
+    """Cleansed rows with ``reason``: NULL for rows kept, else why a row is rejected.
+
+    The first reason wins.
 
     Reasons: ``missing`` (show_id, type, title or release_year NULL), ``type``
     (neither Movie nor TV Show), ``length`` (a value the star could not hold) and
     ``conflict`` (the show_id has several content versions among the rows still
-    kept). The conflict test is a grouped distinct count, so no group is
-    collected in one task.
+    kept). The conflict test compares each show_id's smallest and largest
+    version in one aggregation, so no group is collected in one task.
     """
     lim = limits or STAR_LENGTH_LIMITS
     content_lim = lim["dim_content"]
@@ -89,13 +91,25 @@ def quarantine(rows: DataFrame, limits: dict[str, dict[str, int]] | None = None)
         .when(F.coalesce(too_long, F.lit(False)), F.lit("length"))
     )
     tagged = rows.withColumn("_reason", reason)
-    first_pass = tagged.filter(F.col("_reason").isNull()).drop("_reason")
-    versions = first_pass.select(fold(F.col("show_id")).alias("_k_show"), *content_version_key()).distinct()
-    conflicts = versions.groupBy("_k_show").count().filter(F.col("count") > 1).select("_k_show")
-    keyed = first_pass.withColumn("_k_show", fold(F.col("show_id")))
-    kept = keyed.join(conflicts, "_k_show", "left_anti").drop("_k_show")
-    conflicted = (
-        keyed.join(conflicts, "_k_show", "left_semi").drop("_k_show").withColumn("reason", F.lit("conflict"))
-    )
-    rejected = tagged.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    return kept, rejected.unionByName(conflicted)
+    first_pass = tagged.filter(F.col("_reason").isNull())
+    # Several versions exist exactly when the smallest and largest version differ:
+    # one aggregation with map-side partial results, whatever the group sizes.
+    version = F.struct(*content_version_key())
+    conflicts = (first_pass.groupBy(fold(F.col("show_id")).alias("_k_show"))
+                 .agg(F.min(version).alias("_lo"), F.max(version).alias("_hi"))
+                 .filter(F.col("_lo") != F.col("_hi")).select("_k_show", F.lit("conflict").alias("_conflict")))
+    keyed = tagged.withColumn("_k_show", fold(F.col("show_id")))
+    marked = keyed.join(conflicts, "_k_show", "left").select(
+        *rows.columns, F.coalesce(F.col("_reason"), F.col("_conflict")).alias("reason"))
+    return marked
+
+
+def split_quarantine(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(kept rows, rejected rows with reason) from ``quarantine_reasons`` output."""
+    kept = marked.filter(F.col("reason").isNull()).drop("reason")
+    return kept, marked.filter(F.col("reason").isNotNull())
+
+
+def quarantine(rows: DataFrame, limits: dict[str, dict[str, int]] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Split cleansed rows into (kept, rejected-with-reason); see ``quarantine_reasons``."""
+    return split_quarantine(quarantine_reasons(rows, limits))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,9 +43,12 @@ def prefix_sums(df: DataFrame, group_cols: list[str], order_cols: list[str | Col
     n = _partitions(df, num_partitions)
     order_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     vals = {f"_v_{k}": v for k, v in values.items()}
-    base = df.select("*", *[v.alias(k) for k, v in vals.items()])
-    laid = base.repartitionByRange(n, *[F.col(g) for g in group_cols], *order_exprs)
-    laid = laid.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    base = df.select("*", *[v.alias(k) for k, v in vals.items()]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        laid = base.repartitionByRange(n, *[F.col(g) for g in group_cols], *order_exprs)
+        laid = laid.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    finally:
+        base.unpersist()
 
     local_w = (
         Window.partitionBy("_pid", *group_cols)
@@ -71,10 +75,31 @@ def with_dense_id(df: DataFrame, id_col: str, order_cols: list[str | Column], st
                   num_partitions: int | None = None) -> DataFrame:
     """Assign ids ``start, start+1, ...`` without gaps following ``order_cols``.
 
-    Ids depend only on the data and the order, never on partitioning or files.
+    Rows are range-partitioned and sorted within partitions, then checkpointed,
+    which keeps both the partitions and their row order. A row's id is its
+    position inside its partition plus the number of rows in earlier
+    partitions; that offsets table has one row per partition, so its broadcast
+    has a proven bound. Ids depend only on the data and the order (rows tied in
+    the order are identical for every caller here), never on partitioning.
     """
-    out = prefix_sums(df, [], order_cols, {"_dense_position": F.lit(1).cast("long")}, num_partitions)
-    return out.withColumn(id_col, (F.col("_dense_position") + F.lit(start - 1)).cast("long")).drop("_dense_position")
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = _partitions(df, num_partitions)
+    order_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        laid = (source.repartitionByRange(n, *order_exprs).sortWithinPartitions(*order_exprs)
+                .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
+    finally:
+        source.unpersist()
+    # monotonically_increasing_id is (partition index << 33) + position in the partition.
+    placed = laid.withColumn("_row", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33))
+    sizes = laid.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = placed.join(F.broadcast(offsets), "_pid")
+    ident = (F.col("_row") + F.col("_offset") + F.lit(start)).cast("long")
+    return numbered.select(*[F.col(c) for c in df.columns], ident.alias(id_col))
 
 
 def with_group_position(df: DataFrame, group_cols: list[str], order_cols: list[str | Column],

@@ -58,6 +58,68 @@ def build_dimension(rows: DataFrame, value: F.Column, id_col: str, name_col: str
     return ided.select(id_col, name_col, "first_seq")
 
 
+# Member dimensions built from one cell each: name, id column, name column.
+MEMBER_DIMENSIONS = (
+    ("dim_director", "director_id", "director_name"),
+    ("dim_country", "country_id", "country_name"),
+    ("dim_category", "category_id", "category_name"),
+)
+
+
+def member_cells(rows: DataFrame) -> dict[str, F.Column]:
+    """The cell each member dimension takes from a staged row."""
+    return {
+        "dim_director": F.col("director"),
+        "dim_country": clean_country("country"),
+        "dim_category": F.trim(F.col("listed_in")),
+    }
+
+
+def build_member_dimensions(rows: DataFrame) -> dict[str, DataFrame]:
+    """Director, country, genre and date dimensions from one aggregation.
+
+    All cells are tagged with their dimension and grouped once by (dimension,
+    folded cell); one id assignment numbers them in (dimension, first_seq,
+    name) order and each dimension's ids are shifted to start at 1. This does
+    the work of four separate builds with one shuffle and one id pass.
+    """
+    cells = member_cells(rows)
+    parts = [
+        rows.select(F.lit(table).alias("_dim"), cells[table].alias("_name"), "source_seq")
+        for table, _, _ in MEMBER_DIMENSIONS
+    ]
+    parsed = parse_added_date("date_added")
+    parts.append(rows.select(F.lit("dim_date").alias("_dim"), F.date_format(parsed, "yyyy-MM-dd").alias("_name"),
+                             "source_seq"))
+    tagged = parts[0]
+    for p in parts[1:]:
+        tagged = tagged.unionByName(p)
+    tagged = tagged.filter(F.col("_name").isNotNull()).withColumn("_k", fold(F.col("_name")))
+    first = first_by_order(tagged, ["_dim", "_k"], ["source_seq", "_name"], ["_name"])
+    first = first.select("_dim", "_name", F.col("first_source_seq").alias("first_seq"))
+    ided = with_dense_id(first, "_gid", ["_dim", "first_seq", "_name"])
+    # Four rows, one per dimension: the smallest global id of each.
+    starts = ided.groupBy("_dim").agg(F.min("_gid").alias("_start"))
+    local = ided.join(F.broadcast(starts), "_dim").withColumn("_id", F.col("_gid") - F.col("_start") + 1)
+    local = local.checkpoint(eager=True)
+    out = {}
+    for table, id_col, name_col in MEMBER_DIMENSIONS:
+        out[table] = local.filter(F.col("_dim") == table).select(
+            F.col("_id").alias(id_col), F.col("_name").alias(name_col), "first_seq")
+    d = F.to_date(F.col("_name"))
+    out["dim_date"] = local.filter(F.col("_dim") == "dim_date").select(
+        F.col("_id").alias("date_id"),
+        d.alias("date_added"),
+        F.year(d).alias("year_added"),
+        F.month(d).alias("month_added"),
+        F.date_format(d, "MMMM").alias("month_name"),
+        F.quarter(d).alias("quarter"),
+        F.date_format(d, "EEEE").alias("weekday_name"),
+        "first_seq",
+    )
+    return out
+
+
 def build_director(rows: DataFrame) -> DataFrame:
     return build_dimension(rows, F.col("director"), "director_id", "director_name")
 
@@ -157,21 +219,26 @@ class Load:
     duplicates: DataFrame
 
 
-def build_star(rows: DataFrame, clean_lookup: bool = False, checkpoint: bool = True) -> Load:
+def build_star(rows: DataFrame, clean_lookup: bool = False, checkpoint: bool = True,
+               materialise_rows: bool = True) -> Load:
     """Build the dimensions, the fact, the duplicate report and the purged fact.
 
-    ``rows`` are cleansed staged rows. With ``checkpoint`` the tables are
-    materialised once (reliable checkpoints), as several later steps read them.
+    ``rows`` are cleansed staged rows. With ``checkpoint`` the rows and the
+    duplicate report are materialised once (reliable checkpoints), as several
+    later steps read them; dimensions and facts already end in a checkpoint
+    (their id assignment) followed by a broadcast of one row per partition.
     """
     def keep(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True) if checkpoint else df
 
-    content = keep(build_content(rows))
-    director = keep(build_director(rows))
-    country = keep(build_country(rows))
-    category = keep(build_category(rows))
-    dates = keep(build_dates(rows))
-    fact = keep(build_fact(rows, content, director, country, category, dates, clean_lookup))
+    # Every builder reads the rows: materialise them once (unless the caller did).
+    if materialise_rows:
+        rows = keep(rows)
+    content = build_content(rows)
+    members = build_member_dimensions(rows)
+    director, country = members["dim_director"], members["dim_country"]
+    category, dates = members["dim_category"], members["dim_date"]
+    fact = build_fact(rows, content, director, country, category, dates, clean_lookup)
     dups = keep(find_duplicates(fact, content))
     purged = keep_first(fact, dups)
     star = Star(content, director, country, category, dates, purged)

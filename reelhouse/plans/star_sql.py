@@ -321,7 +321,8 @@ WHERE type IS NOT NULL AND {_fold('type')} NOT IN ('movie', 'tv show')"""
 
 UPDATE_REPEAT_REPORT_SQL = """
 SELECT batch_id, show_id, exported_at, received_at, count(*)::BIGINT AS copies FROM catalog_updates
-GROUP BY ALL HAVING count(*) > 1"""
+GROUP BY batch_id, exported_at, received_at, show_id, type, title, director, country, date_added, release_year,
+  rating, duration, listed_in, description HAVING count(*) > 1"""
 
 REMOVAL_REQUEST_DEDUP_SQL = f"""
 SELECT dimension, r.member, r.removal_id AS first_removal_id, r.requested_at AS first_requested_at,

@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators import quality
-from reelhouse.operators.cleansing import CONTENT_TYPES, STAR_LENGTH_LIMITS, cleanse, quarantine
+from reelhouse.operators.cleansing import (
+    CONTENT_TYPES,
+    STAR_LENGTH_LIMITS,
+    cleanse,
+    quarantine_reasons,
+    split_quarantine,
+)
 from reelhouse.plans.star import STAR_TABLES, Load, Star, build_star
 from reelhouse.session import dataset_root
 from reelhouse.sources.storage import VersionedStore, publish
@@ -129,9 +135,9 @@ def full_load(staging: DataFrame, store: VersionedStore, stop_after: int | None
     purge and published with the star; the blocking rules run on the written
     tables before the manifest is committed.
     """
-    rows = cleanse(staging)
-    kept, rejected = quarantine(rows)
-    load: Load = build_star(kept)
+    marked = quarantine_reasons(cleanse(staging)).checkpoint(eager=True)
+    kept, rejected = split_quarantine(marked)
+    load: Load = build_star(kept, materialise_rows=False)
     tables = dict(load.star.tables())
     tables["quarantine"] = rejected
     tables["duplicate_report"] = load.duplicates
