@@ -16,7 +16,7 @@ from reelhouse.functions.classify import register_functions
 from reelhouse.functions.text import fold, parse_added_date
 from reelhouse.operators import cleansing
 from reelhouse.operators.keys import insert_if_absent
-from reelhouse.operators.multivalue import substring_bridge, token_bridge
+from reelhouse.operators.multivalue import token_bridge
 from reelhouse.plans import analyses as A
 from reelhouse.plans import removals as R
 from reelhouse.plans import token_analyses as T
@@ -110,10 +110,10 @@ def approx_runtime_percentiles(spark, data_dir):
 
 def member_bridge_substring(spark, data_dir):
     """Country cells paired with each single member country they contain."""
-    dim = _star(spark, data_dir).dim_country
+    star = _star(spark, data_dir)
+    dim = star.dim_country
     members = dim.filter(~F.col("country_name").contains(","))
-    pairs = substring_bridge(dim, "country_id", "country_name", members, "country_id", "country_name")
-    pairs = pairs.toDF("_cell", "_member")
+    pairs = A.dimension_bridge(star, "dim_country", "country_id", "country_name")
     cells = dim.select(F.col("country_id").alias("_cell"), F.col("country_name").alias("cell"))
     names = members.select(F.col("country_id").alias("_member"), F.col("country_name").alias("member"))
     return pairs.join(cells, "_cell").join(names, "_member").select("cell", "member")

@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.session import ensure_checkpoint_dir
+from reelhouse.session import ensure_checkpoint_dir, materialise
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
@@ -46,7 +46,7 @@ def prefix_sums(df: DataFrame, group_cols: list[str], order_cols: list[str | Col
     base = df.select("*", *[v.alias(k) for k, v in vals.items()]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         laid = base.repartitionByRange(n, *[F.col(g) for g in group_cols], *order_exprs)
-        laid = laid.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+        laid = materialise(laid.withColumn("_pid", F.spark_partition_id()))
     finally:
         base.unpersist()
 
@@ -88,8 +88,8 @@ def with_dense_id(df: DataFrame, id_col: str, order_cols: list[str | Column], st
     order_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        laid = (source.repartitionByRange(n, *order_exprs).sortWithinPartitions(*order_exprs)
-                .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
+        laid = materialise(source.repartitionByRange(n, *order_exprs).sortWithinPartitions(*order_exprs)
+                           .withColumn("_pid", F.spark_partition_id()))
     finally:
         source.unpersist()
     # monotonically_increasing_id is (partition index << 33) + position in the partition.

@@ -15,6 +15,7 @@ from reelhouse.functions.text import fold, fold_literal, leading_number
 from reelhouse.operators.multivalue import substring_bridge
 from reelhouse.operators.ranking import top_n, top_n_per_group
 from reelhouse.plans.star import Star
+from reelhouse.session import materialise
 
 # Markets and thresholds the catalogue analyses use by default.
 DEFAULT_MARKETS = ("Valdoria", "Arcor", "Ardu", "Arhalta", "Belgi")
@@ -24,6 +25,39 @@ DEFAULT_COPRODUCTION_COUNTRY = "Ardu"
 PRIORITY_LABELS = {"high": "Prioridad Alta en Servidores", "medium": "Prioridad Media", "low": "Prioridad Baja"}
 
 
+def derived(star: Star) -> dict:
+    """Per-star store of derived tables (kept on the star object itself)."""
+    cache = star.__dict__.get("_derived")
+    if cache is None:
+        cache = {}
+        star.__dict__["_derived"] = cache
+    return cache
+
+
+def enriched_facts(star: Star) -> DataFrame:
+    """Facts joined once with what analyses need from their content row.
+
+    Adds movie/series flags, the content's first_seq-ordered rating spelling and
+    rating key, the duration segment and movie minutes (NULL unless a movie
+    whose duration mentions minutes). Materialised once per star (a
+    checkpoint), so analyses aggregate one table instead of re-joining content.
+    """
+    cache = derived(star)
+    if "enriched" not in cache:
+        movie = (fold(F.col("type")) == "movie") & fold(F.col("duration")).contains("min")
+        content = star.dim_content.select(
+            "content_id",
+            *type_flags(F.col("type")),
+            F.col("rating").alias("_rating"),
+            fold(F.col("rating")).alias("_rk"),
+            F.col("first_seq").alias("_content_seq"),
+            classify_duration("type", "duration").alias("_segment"),
+            F.when(movie, leading_number("duration")).alias("_minutes"),
+        )
+        cache["enriched"] = materialise(star.fact_catalog.join(content, "content_id"))
+    return cache["enriched"]
+
+
 def type_flags(type_col: Column) -> list[Column]:
     """Movie / series indicators (0 or 1) of a content type, ignoring case and accents."""
     t = fold(type_col)
@@ -35,8 +69,7 @@ def type_flags(type_col: Column) -> list[Column]:
 
 def typed_facts(star: Star, *cols: str) -> DataFrame:
     """Facts with movie/series flags from their content row (plus any fact columns)."""
-    content = star.dim_content.select("content_id", *type_flags(F.col("type")))
-    return star.fact_catalog.select("content_id", *cols).join(content, "content_id")
+    return enriched_facts(star).select("content_id", *cols, "_movie", "_series")
 
 
 def counts_by(star: Star, key: str) -> DataFrame:
@@ -106,10 +139,41 @@ def member_names(dim: DataFrame, name: str, exclude_unknown: bool, drop_blank: b
     return dim.filter(cond)
 
 
+def dimension_bridge(star: Star, table: str, id_col: str, name_col: str) -> DataFrame:
+    """(cell id, member id) for every cell and every comma-free member it contains.
+
+    Built once per star and dimension and checkpointed: all substring analyses
+    filter this one bridge to the members they need.
+    """
+    cache = derived(star)
+    key = ("bridge", table)
+    if key not in cache:
+        dim = getattr(star, table)
+        members = dim.filter(~F.col(name_col).contains(","))
+        bridge = substring_bridge(dim, id_col, name_col, members, id_col, name_col).toDF("_cell", "_member")
+        cache[key] = materialise(bridge)
+    return cache[key]
+
+
+def bridge_to(star: Star, table: str, id_col: str, name_col: str, members: DataFrame) -> DataFrame:
+    """(``_cell``, ``_member``) pairs for the given members of a dimension.
+
+    Comma-free members come from the shared bridge; any other member (a listed
+    name that holds a comma) is matched on its own.
+    """
+    plain = members.filter(~F.col(name_col).contains(","))
+    listed = members.filter(F.col(name_col).contains(","))
+    shared = dimension_bridge(star, table, id_col, name_col).join(
+        plain.select(F.col(id_col).alias("_member")), "_member", "left_semi")
+    extra = substring_bridge(getattr(star, table), id_col, name_col, listed, id_col, name_col).toDF(
+        "_cell", "_member")
+    return shared.select("_cell", "_member").unionByName(extra)
+
+
 def member_counts(star: Star, dim: DataFrame, id_col: str, name_col: str, members: DataFrame) -> DataFrame:
     """Per member: facts whose cell contains it as a substring (titles, movies, series)."""
-    bridge = substring_bridge(dim, id_col, name_col, members, id_col, name_col)
-    bridge = bridge.toDF("_cell", "_member")
+    table = {"country_id": "dim_country", "director_id": "dim_director", "category_id": "dim_category"}[id_col]
+    bridge = bridge_to(star, table, id_col, name_col, members)
     per_cell = counts_by(star, id_col).withColumnRenamed(id_col, "_cell")
     summed = per_cell.join(bridge, "_cell").groupBy("_member").agg(
         F.sum("titles").alias("titles"), F.sum("movies").alias("movies"), F.sum("series").alias("series"))
@@ -203,10 +267,8 @@ def top_categories(star: Star, k: int = 15) -> DataFrame:
 
 def movie_minutes(star: Star, *cols: str) -> DataFrame:
     """Movie facts whose duration mentions minutes, with their leading-digit minutes."""
-    content = star.dim_content.filter(
-        (fold(F.col("type")) == "movie") & fold(F.col("duration")).contains("min")
-    ).select("content_id", leading_number("duration").alias("minutes"))
-    return star.fact_catalog.select("content_id", *cols).join(content, "content_id")
+    return enriched_facts(star).filter(F.col("_minutes").isNotNull()).select(
+        "content_id", *cols, F.col("_minutes").alias("minutes"))
 
 
 def avg_runtime_by_year(star: Star) -> DataFrame:
@@ -217,23 +279,17 @@ def avg_runtime_by_year(star: Star) -> DataFrame:
 
 
 def rating_groups(star: Star) -> DataFrame:
-    """Per content row: its rating group key and the group's spelling (earliest content row)."""
-    content = star.dim_content.select("content_id", "rating", "first_seq", fold(F.col("rating")).alias("_rk"))
-    used = content.join(star.fact_catalog.select("content_id").distinct(), "content_id", "left_semi")
-    spelling = used.groupBy("_rk").agg(F.min_by("rating", "first_seq").alias("rating_group"))
-    return content.select("content_id", "_rk").join(spelling, "_rk")
+    """Per rating key: the group's spelling, from the earliest content row with facts."""
+    return enriched_facts(star).groupBy("_rk").agg(F.min_by("_rating", "_content_seq").alias("rating_group"))
 
 
 def rating_breakdown(star: Star) -> DataFrame:
-    content = star.dim_content.select("content_id", fold(F.col("rating")).alias("_rk"), "rating", "first_seq",
-                                      *type_flags(F.col("type")))
-    per_content = star.fact_catalog.groupBy("content_id").agg(F.count(F.lit(1)).alias("n"))
-    joined = per_content.join(content, "content_id")
-    return joined.groupBy("_rk").agg(
-        F.min_by("rating", "first_seq").alias("rating"),
-        F.sum(F.col("n") * F.col("_movie")).cast("long").alias("movies"),
-        F.sum(F.col("n") * F.col("_series")).cast("long").alias("series"),
-        F.sum("n").cast("long").alias("titles"),
+    facts = enriched_facts(star)
+    return facts.groupBy("_rk").agg(
+        F.min_by("_rating", "_content_seq").alias("rating"),
+        F.sum("_movie").cast("long").alias("movies"),
+        F.sum("_series").cast("long").alias("series"),
+        F.count(F.lit(1)).cast("long").alias("titles"),
     ).select("rating", "movies", "series", "titles").orderBy(F.desc("titles"), "rating")
 
 
@@ -261,9 +317,8 @@ def market_format_mix(star: Star, countries: tuple[str, ...] = DEFAULT_MARKETS)
 def duration_segments(star: Star, low: int = 500, high: int = 2000,
                       labels: dict[str, str] | None = None) -> DataFrame:
     lab = {**PRIORITY_LABELS, **(labels or {})}
-    content = star.dim_content.select("content_id", classify_duration("type", "duration").alias("segment"))
-    per_content = star.fact_catalog.groupBy("content_id").agg(F.count(F.lit(1)).alias("n"))
-    seg = per_content.join(content, "content_id").groupBy("segment").agg(F.sum("n").cast("long").alias("titles"))
+    seg = enriched_facts(star).groupBy(F.col("_segment").alias("segment")).agg(
+        F.count(F.lit(1)).cast("long").alias("titles"))
     priority = (F.when(F.col("titles") > high, lab["high"])
                 .when(F.col("titles").between(low, high), lab["medium"])
                 .otherwise(lab["low"]))
@@ -274,10 +329,10 @@ def top_genres_by_country(star: Star, countries: tuple[str, ...] = DEFAULT_GENRE
     keys = [fold_literal(c) for c in countries]
     country_members = star.dim_country.filter(fold(F.col("country_name")).isin(keys))
     genre_members = member_names(star.dim_category, "category_name", exclude_unknown=False, drop_blank=False)
-    cbridge = substring_bridge(star.dim_country, "country_id", "country_name",
-                               country_members, "country_id", "country_name").toDF("country_id", "_cm")
-    gbridge = substring_bridge(star.dim_category, "category_id", "category_name",
-                               genre_members, "category_id", "category_name").toDF("category_id", "_gm")
+    cbridge = bridge_to(star, "dim_country", "country_id", "country_name", country_members).toDF(
+        "country_id", "_cm")
+    gbridge = bridge_to(star, "dim_category", "category_id", "category_name", genre_members).toDF(
+        "category_id", "_gm")
     pairs = (star.fact_catalog.filter(F.col("country_id").isNotNull() & F.col("category_id").isNotNull())
              .groupBy("country_id", "category_id").agg(F.count(F.lit(1)).alias("n")))
     # Keep only cells of the listed countries before expanding by genre members.

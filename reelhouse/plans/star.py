@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.text import clean_country, fold, parse_added_date
 from reelhouse.operators.cleansing import CONTENT_COLUMNS
 from reelhouse.operators.keys import first_by_order, with_dense_id, with_group_position
+from reelhouse.session import materialise
 
 STAR_TABLES = ("dim_content", "dim_director", "dim_country", "dim_category", "dim_date", "fact_catalog")
 
@@ -101,7 +102,7 @@ def build_member_dimensions(rows: DataFrame) -> dict[str, DataFrame]:
     # Four rows, one per dimension: the smallest global id of each.
     starts = ided.groupBy("_dim").agg(F.min("_gid").alias("_start"))
     local = ided.join(F.broadcast(starts), "_dim").withColumn("_id", F.col("_gid") - F.col("_start") + 1)
-    local = local.checkpoint(eager=True)
+    local = materialise(local)
     out = {}
     for table, id_col, name_col in MEMBER_DIMENSIONS:
         out[table] = local.filter(F.col("_dim") == table).select(
@@ -229,7 +230,7 @@ def build_star(rows: DataFrame, clean_lookup: bool = False, checkpoint: bool = T
     (their id assignment) followed by a broadcast of one row per partition.
     """
     def keep(df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True) if checkpoint else df
+        return materialise(df) if checkpoint else df
 
     # Every builder reads the rows: materialise them once (unless the caller did).
     if materialise_rows:

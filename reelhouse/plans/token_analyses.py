@@ -140,14 +140,12 @@ def runtime_by_country(star: Star) -> DataFrame:
 
 
 def rating_by_country(star: Star) -> DataFrame:
-    content = star.dim_content.select("content_id", fold(F.col("rating")).alias("_rk"), "rating", "first_seq")
-    facts = star.fact_catalog.filter(F.col("country_id").isNotNull()).select("content_id", "country_id")
-    per_cell = facts.join(content, "content_id").groupBy("country_id", "_rk").agg(
-        F.count(F.lit(1)).alias("n"), F.min_by("rating", "first_seq").alias("_rs"), F.min("first_seq").alias("_fs"))
-    # Rating groups are spelled as on the earliest content row that has facts.
-    spelling = per_cell.groupBy("_rk").agg(F.min_by("_rs", "_fs").alias("rating"))
+    from reelhouse.plans.analyses import enriched_facts, rating_groups
+
+    facts = enriched_facts(star).filter(F.col("country_id").isNotNull())
+    per_cell = facts.groupBy("country_id", "_rk").agg(F.count(F.lit(1)).alias("n"))
     tokens = cell_tokens(star, "country", exclude_unknown=True).select("country_id", "token_key")
     summed = per_cell.join(tokens, "country_id").groupBy("token_key", "_rk").agg(
         F.sum("n").cast("long").alias("titles"))
-    named = summed.join(token_spelling(star, "country"), "token_key").join(spelling, "_rk")
-    return named.select(F.col("spelling").alias("country"), "rating", "titles")
+    named = summed.join(token_spelling(star, "country"), "token_key").join(rating_groups(star), "_rk")
+    return named.select(F.col("spelling").alias("country"), F.col("rating_group").alias("rating"), "titles")

@@ -22,7 +22,7 @@ from reelhouse.operators.cleansing import (
     split_quarantine,
 )
 from reelhouse.plans.star import STAR_TABLES, Load, Star, build_star
-from reelhouse.session import dataset_root
+from reelhouse.session import dataset_root, materialise
 from reelhouse.sources.storage import VersionedStore, publish
 from reelhouse.sources.tables import read_staging
 
@@ -135,7 +135,7 @@ def full_load(staging: DataFrame, store: VersionedStore, stop_after: int | None
     purge and published with the star; the blocking rules run on the written
     tables before the manifest is committed.
     """
-    marked = quarantine_reasons(cleanse(staging)).checkpoint(eager=True)
+    marked = materialise(quarantine_reasons(cleanse(staging)))
     kept, rejected = split_quarantine(marked)
     load: Load = build_star(kept, materialise_rows=False)
     tables = dict(load.star.tables())

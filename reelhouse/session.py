@@ -42,3 +42,20 @@ def dataset_root(spark: SparkSession, data_dir: str, job: str) -> str:
     digest = hashlib.sha1(norm.encode("utf-8")).hexdigest()[:10]
     base = os.path.basename(norm.rstrip("/")) or "data"
     return f"{warehouse_root(spark)}/reelhouse/{base}-{digest}/{job}"
+
+
+def materialise(df):
+    """Cut ``df``'s lineage with a reliable checkpoint, computing it only once.
+
+    An eager checkpoint of an unpersisted frame evaluates it twice (once to
+    count, once to write the files); persisting first makes the write read the
+    cached blocks. The cache is dropped once the checkpoint files exist.
+    """
+    from pyspark import StorageLevel
+
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.session import materialise
 from reelhouse.sources.storage import VersionedStore, write_table
 from reelhouse.sources.tables import CATALOG_COLUMNS, UPDATE_COLUMNS, UPDATE_SCHEMA
 
@@ -128,8 +129,8 @@ def batch_additions(spark: SparkSession, landing_dir: str, known_titles: DataFra
         ).groupBy("batch_id").agg(F.sum("rows").cast("long").alias("rows"))
         pairs = tables.current("pairs", PAIRS_SCHEMA).unionByName(
             batch.filter(F.col("show_id").isNotNull()).select("batch_id", "show_id")).distinct()
-        pairs = pairs.checkpoint(eager=True)
-        counts = counts.checkpoint(eager=True)
+        pairs = materialise(pairs)
+        counts = materialise(counts)
         titles = pairs.groupBy("batch_id").agg(F.count(F.lit(1)).alias("titles"))
         first = pairs.groupBy("show_id").agg(F.min("batch_id").alias("batch_id"))
         new = first.join(known, "show_id", "left_anti").groupBy("batch_id").agg(F.count(F.lit(1)).alias("new_titles"))
@@ -157,8 +158,8 @@ def late_rows(spark: SparkSession, landing_dir: str, state_root: str, checkpoint
     def update(batch: DataFrame, epoch: int) -> None:
         if epoch <= tables.last_epoch():
             return
-        seen = tables.current("seen", SEEN_SCHEMA).unionByName(
-            batch.select("batch_id", "show_id", "exported_at", "received_at")).checkpoint(eager=True)
+        seen = materialise(tables.current("seen", SEEN_SCHEMA).unionByName(
+            batch.select("batch_id", "show_id", "exported_at", "received_at")))
         tables.commit(epoch, {"seen": seen})
 
     rows = read_batches(spark, landing_dir, files_per_trigger)
