@@ -158,6 +158,10 @@ def rating_by_country(spark, data_dir):
     return T.rating_by_country(_star(spark, data_dir))
 
 
+def genre_trend_by_year(spark, data_dir):
+    return T.genre_trend_by_year(_star(spark, data_dir))
+
+
 # -- staging, cleansing and the stage star ---------------------------------------------
 
 def classify_duration(spark, data_dir):

@@ -49,16 +49,6 @@ def build_content(rows: DataFrame) -> DataFrame:
     return ided.select("content_id", *CONTENT_COLUMNS, "first_seq")
 
 
-def build_dimension(rows: DataFrame, value: F.Column, id_col: str, name_col: str) -> DataFrame:
-    """Distinct whole cells of ``value`` (NULLs skipped), first spelling, dense ids."""
-    keyed = rows.select(value.alias(name_col), "source_seq").filter(F.col(name_col).isNotNull())
-    keyed = keyed.withColumn("_k", fold(F.col(name_col)))
-    first = first_by_order(keyed, ["_k"], ["source_seq", name_col], [name_col])
-    first = first.select(name_col, F.col("first_source_seq").alias("first_seq"))
-    ided = with_dense_id(first, id_col, ["first_seq", name_col])
-    return ided.select(id_col, name_col, "first_seq")
-
-
 # Member dimensions built from one cell each: name, id column, name column.
 MEMBER_DIMENSIONS = (
     ("dim_director", "director_id", "director_name"),
@@ -121,35 +111,6 @@ def build_member_dimensions(rows: DataFrame) -> dict[str, DataFrame]:
     return out
 
 
-def build_director(rows: DataFrame) -> DataFrame:
-    return build_dimension(rows, F.col("director"), "director_id", "director_name")
-
-
-def build_country(rows: DataFrame) -> DataFrame:
-    return build_dimension(rows, clean_country("country"), "country_id", "country_name")
-
-
-def build_category(rows: DataFrame) -> DataFrame:
-    return build_dimension(rows, F.trim(F.col("listed_in")), "category_id", "category_name")
-
-
-def build_dates(rows: DataFrame, col: str = "date_added") -> DataFrame:
-    """Calendar of the parseable added dates that occur, with their attributes."""
-    parsed = rows.select(parse_added_date(col).alias("date_added"), "source_seq").filter(F.col("date_added").isNotNull())
-    first = parsed.groupBy("date_added").agg(F.min("source_seq").alias("first_seq"))
-    ided = with_dense_id(first, "date_id", ["first_seq", "date_added"])
-    return ided.select(
-        "date_id",
-        "date_added",
-        F.year("date_added").alias("year_added"),
-        F.month("date_added").alias("month_added"),
-        F.date_format("date_added", "MMMM").alias("month_name"),
-        F.quarter("date_added").alias("quarter"),
-        F.date_format("date_added", "EEEE").alias("weekday_name"),
-        "first_seq",
-    )
-
-
 def build_fact(rows: DataFrame, content: DataFrame, director: DataFrame, country: DataFrame,
                category: DataFrame, dates: DataFrame, clean_lookup: bool = False) -> DataFrame:
     """Resolve each staged row to its content version(s) and optional members.

@@ -278,6 +278,13 @@ JOIN (SELECT {_fold('rating')} AS rk, arg_min(rating, first_seq) AS rating FROM
 JOIN {_spelling('country', _CT)} s ON s.tk = t.tk
 WHERE t.tk <> 'unknown' GROUP BY s.spelling, r.rating"""
 
+GENRE_TREND_BY_YEAR_SQL = PUBLISHED + f"""
+SELECT x.y AS year_added, s.spelling AS category, x.titles, ((x.titles * 20000 + t.n) // (2 * t.n)) / 100.0 AS share_pct
+FROM (SELECT year(f.date_added)::INT AS y, g.tk, count(*)::BIGINT AS titles FROM facts f JOIN {_GT} g ON f.category = g.cell
+      WHERE f.date_added IS NOT NULL AND f.category_k IS NOT NULL GROUP BY 1, 2) x
+JOIN (SELECT year(date_added)::INT AS y, count(*) AS n FROM facts WHERE date_added IS NOT NULL GROUP BY 1) t ON t.y = x.y
+JOIN {_spelling('category', _GT)} s ON s.tk = x.tk"""
+
 RELEASE_TO_ADDITION_LAG_SQL = PUBLISHED + """
 SELECT (year(date_added) - release_year)::INT AS lag_years, sum(movie)::BIGINT AS movies,
   sum(series)::BIGINT AS series, count(*)::BIGINT AS titles FROM facts WHERE date_added IS NOT NULL GROUP BY 1"""
@@ -362,6 +369,7 @@ def statements() -> dict[str, str]:
         "runtime_by_country": RUNTIME_BY_COUNTRY_SQL,
         "rating_by_country": RATING_BY_COUNTRY_SQL,
         "release_to_addition_lag": RELEASE_TO_ADDITION_LAG_SQL,
+        "genre_trend_by_year": GENRE_TREND_BY_YEAR_SQL,
         "catalog_full": CATALOG_FULL_SQL,
         "dim_director": DIM_DIRECTOR_SQL,
         "dim_country": DIM_COUNTRY_SQL,

@@ -149,3 +149,29 @@ def rating_by_country(star: Star) -> DataFrame:
         F.sum("n").cast("long").alias("titles"))
     named = summed.join(token_spelling(star, "country"), "token_key").join(rating_groups(star), "_rk")
     return named.select(F.col("spelling").alias("country"), F.col("rating_group").alias("rating"), "titles")
+
+
+def genre_trend_by_year(star: Star) -> DataFrame:
+    """Titles per listed genre and year added, with the genre's share of the year.
+
+    Dated facts only; a fact counts once for each genre its cell lists (token
+    mode). ``share_pct`` is the genre's titles times 100 over all titles added
+    that year (dated facts, with or without a genre), rounded half up to 2
+    decimals, so shares of a year can sum to more than 100.
+    """
+    from reelhouse.plans.analyses import half_up_ratio
+
+    facts = star.fact_catalog.filter(F.col("date_id").isNotNull())
+    years = star.dim_date.select("date_id", "year_added")
+    per_date = facts.groupBy("date_id", "category_id").agg(F.count(F.lit(1)).alias("n")).join(years, "date_id")
+    totals = per_date.groupBy("year_added").agg(F.sum("n").alias("year_titles"))
+    per_cell = per_date.filter(F.col("category_id").isNotNull()).groupBy("category_id", "year_added").agg(
+        F.sum("n").alias("n"))
+    tokens = cell_tokens(star, "category").select("category_id", "token_key")
+    summed = per_cell.join(tokens, "category_id").groupBy("token_key", "year_added").agg(
+        F.sum("n").cast("long").alias("titles"))
+    named = summed.join(totals, "year_added").join(token_spelling(star, "category"), "token_key")
+    return named.select(
+        "year_added", F.col("spelling").alias("category"), "titles",
+        half_up_ratio(F.col("titles") * F.lit(100), F.col("year_titles"), 2).cast("double").alias("share_pct"),
+    ).orderBy(F.desc("year_added"), F.desc("titles"), "category")
