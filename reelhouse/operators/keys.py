@@ -25,10 +25,16 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     return reduce(lambda a, b: a & b, conds)
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
+def _range_partition(df: DataFrame, num_partitions: int | None, *cols: Column) -> DataFrame:
+    """Range-partition ``df`` on ``cols``.
+
+    Without an explicit count, adaptive execution sizes the partitions from the
+    data; it only merges neighbouring ranges, so partition order still follows
+    the range order.
+    """
     if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartitionByRange(num_partitions, *cols)
+    return df.repartitionByRange(*cols)
 
 
 def prefix_sums(df: DataFrame, group_cols: list[str], order_cols: list[str | Column],
@@ -40,12 +46,11 @@ def prefix_sums(df: DataFrame, group_cols: list[str], order_cols: list[str | Col
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = _partitions(df, num_partitions)
     order_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     vals = {f"_v_{k}": v for k, v in values.items()}
     base = df.select("*", *[v.alias(k) for k, v in vals.items()]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        laid = base.repartitionByRange(n, *[F.col(g) for g in group_cols], *order_exprs)
+        laid = _range_partition(base, num_partitions, *[F.col(g) for g in group_cols], *order_exprs)
         laid = materialise(laid.withColumn("_pid", F.spark_partition_id()))
     finally:
         base.unpersist()
@@ -84,11 +89,10 @@ def with_dense_id(df: DataFrame, id_col: str, order_cols: list[str | Column], st
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = _partitions(df, num_partitions)
     order_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        laid = materialise(source.repartitionByRange(n, *order_exprs).sortWithinPartitions(*order_exprs)
+        laid = materialise(_range_partition(source, num_partitions, *order_exprs).sortWithinPartitions(*order_exprs)
                            .withColumn("_pid", F.spark_partition_id()))
     finally:
         source.unpersist()

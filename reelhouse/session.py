@@ -9,11 +9,13 @@ from pyspark.sql import SparkSession
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """Return the shared folder reliable checkpoints go to.
 
     Jobs cut long lineages with reliable ``checkpoint()`` so a lost executor never
-    forces recomputation of sampled range boundaries. The folder must be shared
-    storage on a cluster, so it is read from the session and never invented here.
+    forces recomputation of sampled range boundaries. The folder is the one the
+    session names in ``spark.checkpoint.dir``; when that is unset, a
+    ``_checkpoints`` folder under the session's warehouse
+    (``spark.sql.warehouse.dir``, shared storage on a cluster) is used.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -21,7 +23,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        configured = f"{warehouse_root(spark)}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
