@@ -159,3 +159,27 @@ def publish(store: VersionedStore, tables: dict[str, DataFrame], checks=None,
         if failures:
             raise PublishRejected("blocking checks failed: " + ", ".join(failures), failures)
     return store.commit(written, meta)
+
+
+def init_warehouse(store: VersionedStore, schemas: dict[str, str]) -> int:
+    """Publish empty, typed tables as a version: the warehouse before any load.
+
+    Rerunnable: each call adds a new empty version and leaves earlier ones.
+    """
+    spark = store.spark
+    return publish(store, {name: spark.createDataFrame([], schema) for name, schema in schemas.items()},
+                   meta={"job": "warehouse_init"})
+
+
+def append_rows(target: DataFrame, rows: DataFrame) -> DataFrame:
+    """``INSERT INTO target (cols) SELECT ...``: rows cast to the target's schema, appended.
+
+    Columns match by name; target columns missing from ``rows`` are NULL.
+    """
+    from pyspark.sql import functions as F
+
+    aligned = rows.select(*[
+        (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in target.schema.fields
+    ])
+    return target.unionByName(aligned)

@@ -50,3 +50,46 @@ def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "removals").select("removal_id", "dimension", "member", "requested_at")
+
+
+# Declared tables of the warehouse, in column order.
+STAR_SCHEMAS = {
+    "dim_content": "content_id bigint, show_id string, type string, title string, rating string, "
+                   "duration string, description string, first_seq bigint",
+    "dim_director": "director_id bigint, director_name string, first_seq bigint",
+    "dim_country": "country_id bigint, country_name string, first_seq bigint",
+    "dim_category": "category_id bigint, category_name string, first_seq bigint",
+    "dim_date": "date_id bigint, date_added date, year_added int, month_added int, month_name string, "
+                "quarter int, weekday_name string, first_seq bigint",
+    "fact_catalog": "fact_id bigint, content_id bigint, director_id bigint, country_id bigint, "
+                    "category_id bigint, date_id bigint, release_year int, source_seq bigint, first_seq bigint",
+}
+
+
+def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Stage catalogue CSV files that share one header layout.
+
+    Files are UTF-8, comma-separated, double-quoted (inner quotes doubled),
+    with a header row; quoted fields may hold newlines, so each file is read
+    whole by one task and parallelism comes from the number of files. Columns
+    are taken by header name (extra columns such as ``cast`` are dropped),
+    empty fields are NULL, ``release_year`` is an int when it is only digits,
+    and ``source_seq`` numbers records by file path, then position in the file.
+    """
+    from pyspark.sql import functions as F
+
+    from reelhouse.operators.keys import with_dense_id
+
+    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+           .option("encoding", "UTF-8").option("mode", "PERMISSIVE").csv(path))
+    present = {c.lstrip("﻿"): c for c in raw.columns}
+    cols = []
+    for c in CATALOG_COLUMNS:
+        src = F.col(f"`{present[c]}`") if c in present else F.lit(None).cast("string")
+        if c == "release_year":
+            cols.append(F.when(src.rlike("^[0-9]+$"), src.try_cast("int")).alias(c))
+        else:
+            cols.append(src.alias(c))
+    placed = raw.select(*cols, F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_pos"))
+    staged = with_dense_id(placed, "source_seq", ["_file", "_pos"], start=0)
+    return staged.select(*STAGING_COLUMNS)
