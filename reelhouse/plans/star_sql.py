@@ -339,6 +339,51 @@ SELECT dimension, r.member, r.removal_id AS first_removal_id, r.requested_at AS
   FROM removals WHERE member IS NOT NULL GROUP BY dimension, {_fold("trim(member, ' ')")})"""
 
 
+_CATALOG = "show_id, type, title, director, country, date_added, release_year, rating, duration, listed_in, description"
+
+INCREMENTAL_BATCH_MERGE_SQL = f"""
+WITH states AS (
+  SELECT {_CATALOG}, 0::BIGINT AS batch_id, NULL::TIMESTAMPTZ AS exported_at, NULL::TIMESTAMPTZ AS received_at,
+    source_seq FROM catalog_raw WHERE show_id IS NOT NULL
+  UNION ALL
+  SELECT {_CATALOG}, batch_id, exported_at, received_at, NULL::BIGINT AS source_seq
+  FROM catalog_updates WHERE show_id IS NOT NULL)
+SELECT {_CATALOG}, batch_id AS last_batch_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY show_id ORDER BY batch_id DESC, exported_at DESC NULLS LAST,
+    received_at DESC NULLS LAST, source_seq DESC NULLS LAST) AS rn FROM states) WHERE rn = 1"""
+
+SURROGATE_KEY_ASSIGNMENT_SQL = STAGE + """
+SELECT director_name, (row_number() OVER (ORDER BY first_seq, director_name))::BIGINT AS director_id, first_seq
+FROM (SELECT arg_min(director, struct_pack(s := source_seq, d := director)) AS director_name,
+        min(source_seq) AS first_seq FROM rows GROUP BY """ + _fold("director") + ")"
+
+CHECK_NOT_NULL_SQL = STAGE + """
+SELECT table_name, column_name, violations FROM (
+  SELECT 'dim_content' AS table_name, 'show_id' AS column_name, count(*) FILTER (show_id IS NULL) AS violations FROM dim_content
+  UNION ALL SELECT 'dim_content', 'type', count(*) FILTER (type IS NULL) FROM dim_content
+  UNION ALL SELECT 'dim_content', 'title', count(*) FILTER (title IS NULL) FROM dim_content
+  UNION ALL SELECT 'dim_content', 'rating', count(*) FILTER (rating IS NULL) FROM dim_content
+  UNION ALL SELECT 'fact_catalog', 'release_year', count(*) FILTER (release_year IS NULL) FROM facts)
+WHERE violations > 0"""
+
+CHECK_LENGTH_SQL = STAGE + """
+SELECT * FROM (
+  SELECT 'dim_content' AS table_name, 'show_id' AS column_name, show_id AS value, length(show_id)::INT AS value_length,
+    20 AS max_length FROM dim_content
+  UNION ALL SELECT 'dim_content', 'type', type, length(type)::INT, 20 FROM dim_content
+  UNION ALL SELECT 'dim_content', 'title', title, length(title)::INT, 250 FROM dim_content
+  UNION ALL SELECT 'dim_content', 'rating', rating, length(rating)::INT, 20 FROM dim_content
+  UNION ALL SELECT 'dim_content', 'duration', duration, length(duration)::INT, 50 FROM dim_content
+  UNION ALL SELECT 'dim_director', 'director_name', director_name, length(director_name)::INT, 150 FROM dim_director
+  UNION ALL SELECT 'dim_country', 'country_name', country_name, length(country_name)::INT, 100 FROM dim_country
+  UNION ALL SELECT 'dim_category', 'category_name', category_name, length(category_name)::INT, 100 FROM dim_category)
+WHERE value_length > max_length"""
+
+CHECK_UNIQUE_SQL = STAGE + f"""
+SELECT 'dim_content' AS table_name, 'show_id' AS column_name, min(show_id) AS value, count(*)::BIGINT AS occurrences
+FROM dim_content WHERE show_id IS NOT NULL GROUP BY {_fold('show_id')} HAVING count(*) > 1"""
+
+
 def statements() -> dict[str, str]:
     """Query name -> DuckDB statement over the input tables."""
     return {
@@ -386,4 +431,9 @@ def statements() -> dict[str, str]:
         "check_domain": CHECK_DOMAIN_SQL,
         "update_repeat_report": UPDATE_REPEAT_REPORT_SQL,
         "removal_request_dedup": REMOVAL_REQUEST_DEDUP_SQL,
+        "incremental_batch_merge": INCREMENTAL_BATCH_MERGE_SQL,
+        "surrogate_key_assignment": SURROGATE_KEY_ASSIGNMENT_SQL,
+        "check_not_null": CHECK_NOT_NULL_SQL,
+        "check_length": CHECK_LENGTH_SQL,
+        "check_unique": CHECK_UNIQUE_SQL,
     }
