@@ -292,6 +292,10 @@ SELECT (year(date_added) - release_year)::INT AS lag_years, sum(movie)::BIGINT A
 CATALOG_FULL_SQL = PUBLISHED + """
 SELECT fid AS fact_id, title, type, director, country, category, rating, duration, date_added FROM facts"""
 
+VIEW_PREVIEW_SQL = PUBLISHED + """
+SELECT fid AS fact_id, title, type, director, country, category, rating, duration, date_added FROM facts
+ORDER BY source_seq, first_seq, fid LIMIT 5"""
+
 DIM_DIRECTOR_SQL = STAGE + "\nSELECT director_name FROM dim_director"
 DIM_COUNTRY_SQL = STAGE + "\nSELECT country_name FROM dim_country"
 DIM_CATEGORY_SQL = STAGE + "\nSELECT category_name FROM dim_category"
@@ -350,7 +354,8 @@ WITH states AS (
   FROM catalog_updates WHERE show_id IS NOT NULL)
 SELECT {_CATALOG}, batch_id AS last_batch_id FROM (
   SELECT *, row_number() OVER (PARTITION BY show_id ORDER BY batch_id DESC, exported_at DESC NULLS LAST,
-    received_at DESC NULLS LAST, source_seq DESC NULLS LAST) AS rn FROM states) WHERE rn = 1"""
+    received_at DESC NULLS LAST, source_seq DESC NULLS LAST,
+    {", ".join(c + " DESC NULLS LAST" for c in _CATALOG.split(", "))}) AS rn FROM states) WHERE rn = 1"""
 
 SURROGATE_KEY_ASSIGNMENT_SQL = STAGE + """
 SELECT director_name, (row_number() OVER (ORDER BY first_seq, director_name))::BIGINT AS director_id, first_seq
@@ -416,6 +421,7 @@ def statements() -> dict[str, str]:
         "release_to_addition_lag": RELEASE_TO_ADDITION_LAG_SQL,
         "genre_trend_by_year": GENRE_TREND_BY_YEAR_SQL,
         "catalog_full": CATALOG_FULL_SQL,
+        "view_preview": VIEW_PREVIEW_SQL,
         "dim_director": DIM_DIRECTOR_SQL,
         "dim_country": DIM_COUNTRY_SQL,
         "dim_category": DIM_CATEGORY_SQL,

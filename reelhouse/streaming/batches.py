@@ -70,8 +70,10 @@ class EpochTables:
 
 
 def _newest(df: DataFrame) -> DataFrame:
+    """Newest row per show_id; rows tied on the order fall back to their other
+    columns (NULL lowest), so the winner never depends on how the stream was split."""
     value = F.struct(*[F.col(c) for c in CATALOG_COLUMNS + ("batch_id", "exported_at", "received_at")])
-    order = F.struct(*[F.col(c) for c in NEWEST_ORDER])
+    order = F.struct(*[F.col(c) for c in NEWEST_ORDER], *[F.col(c) for c in CATALOG_COLUMNS])
     best = df.groupBy("show_id").agg(F.max_by(value, order).alias("_s"))
     return best.select(*[F.col(f"_s.{c}").alias(c) for c in CATALOG_COLUMNS + ("batch_id", "exported_at", "received_at")])
 
