@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.session import materialise
 from reelhouse.sources.storage import VersionedStore, write_table
 from reelhouse.sources.tables import CATALOG_COLUMNS, UPDATE_COLUMNS, UPDATE_SCHEMA
 
@@ -27,22 +26,35 @@ def read_batches(spark: SparkSession, landing_dir: str, files_per_trigger: int =
     return stream.dropDuplicates(list(UPDATE_COLUMNS))
 
 
-def _run(query_builder, checkpoint_dir: str) -> None:
-    query = query_builder.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+def _run(query_builder, checkpoint_dir: str, spark: SparkSession, state_partitions: int | None) -> None:
+    """Run a query over everything that has landed, then stop.
+
+    ``state_partitions`` sets how many partitions the de-duplication state is
+    split into when the query first starts (the checkpoint keeps that number on
+    restart); by default the session's ``spark.sql.shuffle.partitions``.
+    """
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = query_builder.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
 def ingest(spark: SparkSession, landing_dir: str, staging_dir: str, checkpoint_dir: str,
-           files_per_trigger: int = 1) -> DataFrame:
+           files_per_trigger: int = 1, state_partitions: int | None = None) -> DataFrame:
     """Append each distinct batch row once to ``staging_dir``; returns staging.
 
     The file sink commits through its own log, so together with the
     checkpointed de-duplication state every row lands exactly once.
     """
     rows = read_batches(spark, landing_dir, files_per_trigger)
-    _run(rows.writeStream.format("parquet").option("path", staging_dir).outputMode("append"), checkpoint_dir)
+    _run(rows.writeStream.format("parquet").option("path", staging_dir).outputMode("append"), checkpoint_dir,
+         spark, state_partitions)
     return spark.read.schema(UPDATE_SCHEMA).parquet(staging_dir)
 
 
@@ -63,10 +75,24 @@ class EpochTables:
             return self.spark.createDataFrame([], schema)
         return self.store.read(name)
 
+    def start_run(self) -> dict:
+        """A new run folder for one epoch's tables; nothing is visible until commit."""
+        return {"dir": self.store.new_run_dir(), "paths": {}}
+
+    def write(self, run: dict, name: str, df: DataFrame) -> DataFrame:
+        """Write one table of the run and return it read back from its files."""
+        path = write_table(df, f"{run['dir']}/{name}")
+        run["paths"][name] = [path]
+        return self.spark.read.parquet(path)
+
+    def finish(self, run: dict, epoch: int) -> None:
+        self.store.commit(run["paths"], {"epoch": epoch})
+
     def commit(self, epoch: int, tables: dict[str, DataFrame]) -> None:
-        run = self.store.new_run_dir()
-        paths = {name: [write_table(df, f"{run}/{name}")] for name, df in tables.items()}
-        self.store.commit(paths, {"epoch": epoch})
+        run = self.start_run()
+        for name, df in tables.items():
+            self.write(run, name, df)
+        self.finish(run, epoch)
 
 
 def _newest(df: DataFrame) -> DataFrame:
@@ -84,7 +110,7 @@ LATEST_SCHEMA = ", ".join(
 
 
 def latest_state(spark: SparkSession, landing_dir: str, state_root: str, checkpoint_dir: str,
-                 files_per_trigger: int = 1) -> DataFrame:
+                 files_per_trigger: int = 1, state_partitions: int | None = None) -> DataFrame:
     """Keyed table of each title's newest state, upserted per micro-batch.
 
     Newest means highest batch_id, then latest exported_at, then latest
@@ -101,7 +127,7 @@ def latest_state(spark: SparkSession, landing_dir: str, state_root: str, checkpo
         tables.commit(epoch, {"latest": merged})
 
     rows = read_batches(spark, landing_dir, files_per_trigger)
-    _run(rows.writeStream.foreachBatch(upsert), checkpoint_dir)
+    _run(rows.writeStream.foreachBatch(upsert), checkpoint_dir, spark, state_partitions)
     out = tables.current("latest", LATEST_SCHEMA)
     return out.select(*CATALOG_COLUMNS, "batch_id", "exported_at")
 
@@ -112,7 +138,8 @@ SEEN_SCHEMA = "batch_id bigint, show_id string, exported_at timestamp, received_
 
 
 def batch_additions(spark: SparkSession, landing_dir: str, known_titles: DataFrame, state_root: str,
-                    checkpoint_dir: str, files_per_trigger: int = 1) -> DataFrame:
+                    checkpoint_dir: str, files_per_trigger: int = 1,
+                    state_partitions: int | None = None) -> DataFrame:
     """Per batch: distinct rows, distinct titles and titles new to the catalogue.
 
     A title is new in the lowest batch that carries it, unless ``known_titles``
@@ -126,28 +153,28 @@ def batch_additions(spark: SparkSession, landing_dir: str, known_titles: DataFra
     def update(batch: DataFrame, epoch: int) -> None:
         if epoch <= tables.last_epoch():
             return
-        counts = tables.current("row_counts", COUNTS_SCHEMA).unionByName(
+        run = tables.start_run()
+        counts = tables.write(run, "row_counts", tables.current("row_counts", COUNTS_SCHEMA).unionByName(
             batch.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
-        ).groupBy("batch_id").agg(F.sum("rows").cast("long").alias("rows"))
-        pairs = tables.current("pairs", PAIRS_SCHEMA).unionByName(
-            batch.filter(F.col("show_id").isNotNull()).select("batch_id", "show_id")).distinct()
-        pairs = materialise(pairs)
-        counts = materialise(counts)
+        ).groupBy("batch_id").agg(F.sum("rows").cast("long").alias("rows")))
+        pairs = tables.write(run, "pairs", tables.current("pairs", PAIRS_SCHEMA).unionByName(
+            batch.filter(F.col("show_id").isNotNull()).select("batch_id", "show_id")).distinct())
         titles = pairs.groupBy("batch_id").agg(F.count(F.lit(1)).alias("titles"))
         first = pairs.groupBy("show_id").agg(F.min("batch_id").alias("batch_id"))
         new = first.join(known, "show_id", "left_anti").groupBy("batch_id").agg(F.count(F.lit(1)).alias("new_titles"))
         out = (counts.join(titles, "batch_id", "left").join(new, "batch_id", "left")
                .select("batch_id", "rows", F.coalesce("titles", F.lit(0)).cast("long").alias("titles"),
                        F.coalesce("new_titles", F.lit(0)).cast("long").alias("new_titles")))
-        tables.commit(epoch, {"row_counts": counts, "pairs": pairs, "additions": out})
+        tables.write(run, "additions", out)
+        tables.finish(run, epoch)
 
     rows = read_batches(spark, landing_dir, files_per_trigger)
-    _run(rows.writeStream.foreachBatch(update), checkpoint_dir)
+    _run(rows.writeStream.foreachBatch(update), checkpoint_dir, spark, state_partitions)
     return tables.current("additions", "batch_id bigint, rows bigint, titles bigint, new_titles bigint")
 
 
 def late_rows(spark: SparkSession, landing_dir: str, state_root: str, checkpoint_dir: str,
-              files_per_trigger: int = 1) -> DataFrame:
+              files_per_trigger: int = 1, state_partitions: int | None = None) -> DataFrame:
     """Distinct rows that arrived after a row of a later batch had been received.
 
     State per micro-batch: the distinct rows' (batch, show_id, exported_at,
@@ -160,12 +187,12 @@ def late_rows(spark: SparkSession, landing_dir: str, state_root: str, checkpoint
     def update(batch: DataFrame, epoch: int) -> None:
         if epoch <= tables.last_epoch():
             return
-        seen = materialise(tables.current("seen", SEEN_SCHEMA).unionByName(
-            batch.select("batch_id", "show_id", "exported_at", "received_at")))
+        seen = tables.current("seen", SEEN_SCHEMA).unionByName(
+            batch.select("batch_id", "show_id", "exported_at", "received_at"))
         tables.commit(epoch, {"seen": seen})
 
     rows = read_batches(spark, landing_dir, files_per_trigger)
-    _run(rows.writeStream.foreachBatch(update), checkpoint_dir)
+    _run(rows.writeStream.foreachBatch(update), checkpoint_dir, spark, state_partitions)
     return late_from_rows(tables.current("seen", SEEN_SCHEMA))
 
 
