@@ -13,11 +13,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.session import ensure_checkpoint_dir, materialise
+from reelhouse.session import ensure_checkpoint_dir, materialise, persist_adaptive
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
@@ -48,7 +47,7 @@ def prefix_sums(df: DataFrame, group_cols: list[str], order_cols: list[str | Col
     ensure_checkpoint_dir(spark)
     order_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     vals = {f"_v_{k}": v for k, v in values.items()}
-    base = df.select("*", *[v.alias(k) for k, v in vals.items()]).persist(StorageLevel.MEMORY_AND_DISK)
+    base = persist_adaptive(df.select("*", *[v.alias(k) for k, v in vals.items()]))
     try:
         laid = _range_partition(base, num_partitions, *[F.col(g) for g in group_cols], *order_exprs)
         laid = materialise(laid.withColumn("_pid", F.spark_partition_id()))
@@ -90,7 +89,7 @@ def with_dense_id(df: DataFrame, id_col: str, order_cols: list[str | Column], st
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     order_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    source = persist_adaptive(df)
     try:
         laid = materialise(_range_partition(source, num_partitions, *order_exprs).sortWithinPartitions(*order_exprs)
                            .withColumn("_pid", F.spark_partition_id()))

@@ -46,6 +46,31 @@ def dataset_root(spark: SparkSession, data_dir: str, job: str) -> str:
     return f"{warehouse_root(spark)}/reelhouse/{base}-{digest}/{job}"
 
 
+_ADAPTIVE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
+
+def persist_adaptive(df):
+    """Persist ``df`` keeping adaptive execution inside the cached plan.
+
+    By default Spark plans a cached query with adaptive execution off, so its
+    shuffles run with the full ``spark.sql.shuffle.partitions``. The cached plan
+    is fixed when the cache entry is created, so the setting that allows
+    adaptive partitioning is switched on only for that moment and restored.
+    """
+    from pyspark import StorageLevel
+
+    spark = df.sparkSession
+    previous = spark.conf.get(_ADAPTIVE_CACHE, None)
+    spark.conf.set(_ADAPTIVE_CACHE, "true")
+    try:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    finally:
+        if previous is None:
+            spark.conf.unset(_ADAPTIVE_CACHE)
+        else:
+            spark.conf.set(_ADAPTIVE_CACHE, previous)
+
+
 def materialise(df):
     """Cut ``df``'s lineage with a reliable checkpoint, computing it only once.
 
@@ -53,10 +78,8 @@ def materialise(df):
     count, once to write the files); persisting first makes the write read the
     cached blocks. The cache is dropped once the checkpoint files exist.
     """
-    from pyspark import StorageLevel
-
     ensure_checkpoint_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = persist_adaptive(df)
     try:
         return cached.checkpoint(eager=True)
     finally:
