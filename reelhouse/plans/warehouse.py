@@ -22,7 +22,7 @@ from reelhouse.operators.cleansing import (
     split_quarantine,
 )
 from reelhouse.plans.star import STAR_TABLES, Load, Star, build_star
-from reelhouse.session import dataset_root, materialise
+from reelhouse.session import dataset_root, materialise, spread
 from reelhouse.sources.storage import VersionedStore, publish
 from reelhouse.sources.tables import read_staging
 
@@ -135,7 +135,7 @@ def full_load(staging: DataFrame, store: VersionedStore, stop_after: int | None
     purge and published with the star; the blocking rules run on the written
     tables before the manifest is committed.
     """
-    marked = materialise(quarantine_reasons(cleanse(staging)))
+    marked = materialise(quarantine_reasons(cleanse(spread(staging))))
     kept, rejected = split_quarantine(marked)
     load: Load = build_star(kept, materialise_rows=False)
     tables = dict(load.star.tables())
@@ -181,7 +181,7 @@ def stage_star(spark: SparkSession, data_dir: str) -> Load:
     """The star of all cleansed staged rows, with no quarantine (for the rule reports)."""
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _STAGE:
-        _STAGE[key] = build_star(cleanse(read_staging(spark, data_dir)))
+        _STAGE[key] = build_star(cleanse(spread(read_staging(spark, data_dir))))
     return _STAGE[key]
 
 

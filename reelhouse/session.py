@@ -84,3 +84,17 @@ def materialise(df):
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
+
+def spread(df):
+    """Give a thin input one partition per task slot before heavy per-row work.
+
+    A small file (one Parquet row group) is read by a single task; when an input
+    has fewer partitions than the cluster has task slots it is redistributed
+    round-robin. Inputs with enough partitions are returned unchanged, so large
+    tables are never shuffled for this.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df._jdf.rdd().getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
