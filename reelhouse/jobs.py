@@ -162,6 +162,10 @@ def genre_trend_by_year(spark, data_dir):
     return T.genre_trend_by_year(_star(spark, data_dir))
 
 
+def country_growth_by_year(spark, data_dir):
+    return T.country_growth_by_year(_star(spark, data_dir))
+
+
 # -- staging, cleansing and the stage star ---------------------------------------------
 
 def classify_duration(spark, data_dir):

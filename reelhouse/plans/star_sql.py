@@ -285,6 +285,16 @@ FROM (SELECT year(f.date_added)::INT AS y, g.tk, count(*)::BIGINT AS titles FROM
 JOIN (SELECT year(date_added)::INT AS y, count(*) AS n FROM facts WHERE date_added IS NOT NULL GROUP BY 1) t ON t.y = x.y
 JOIN {_spelling('category', _GT)} s ON s.tk = x.tk"""
 
+COUNTRY_GROWTH_BY_YEAR_SQL = PUBLISHED + f"""
+SELECT s.spelling AS country, y.y AS year_added, y.titles, coalesce(p.titles, 0)::BIGINT AS previous_titles,
+  (y.titles - coalesce(p.titles, 0))::BIGINT AS change
+FROM (SELECT year(f.date_added)::INT AS y, t.tk, count(*)::BIGINT AS titles FROM facts f JOIN {_CT} t ON f.country = t.cell
+      WHERE f.date_added IS NOT NULL AND f.country_k IS NOT NULL AND t.tk <> 'unknown' GROUP BY 1, 2) y
+LEFT JOIN (SELECT year(f.date_added)::INT AS y, t.tk, count(*)::BIGINT AS titles FROM facts f JOIN {_CT} t
+      ON f.country = t.cell WHERE f.date_added IS NOT NULL AND f.country_k IS NOT NULL GROUP BY 1, 2) p
+  ON p.tk = y.tk AND p.y = y.y - 1
+JOIN {_spelling('country', _CT)} s ON s.tk = y.tk"""
+
 RELEASE_TO_ADDITION_LAG_SQL = PUBLISHED + """
 SELECT (year(date_added) - release_year)::INT AS lag_years, sum(movie)::BIGINT AS movies,
   sum(series)::BIGINT AS series, count(*)::BIGINT AS titles FROM facts WHERE date_added IS NOT NULL GROUP BY 1"""
@@ -420,6 +430,7 @@ def statements() -> dict[str, str]:
         "rating_by_country": RATING_BY_COUNTRY_SQL,
         "release_to_addition_lag": RELEASE_TO_ADDITION_LAG_SQL,
         "genre_trend_by_year": GENRE_TREND_BY_YEAR_SQL,
+        "country_growth_by_year": COUNTRY_GROWTH_BY_YEAR_SQL,
         "catalog_full": CATALOG_FULL_SQL,
         "view_preview": VIEW_PREVIEW_SQL,
         "dim_director": DIM_DIRECTOR_SQL,

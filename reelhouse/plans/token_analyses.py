@@ -175,3 +175,29 @@ def genre_trend_by_year(star: Star) -> DataFrame:
         "year_added", F.col("spelling").alias("category"), "titles",
         half_up_ratio(F.col("titles") * F.lit(100), F.col("year_titles"), 2).cast("double").alias("share_pct"),
     ).orderBy(F.desc("year_added"), F.desc("titles"), "category")
+
+
+def country_growth_by_year(star: Star) -> DataFrame:
+    """Titles per listed country and year added, with the change from the year before.
+
+    Dated facts with a country key, token mode (each listed country counts once
+    per fact, Unknown left out). ``previous_titles`` is the same country's titles
+    in the preceding calendar year (0 when it had none) and ``change`` the
+    difference. The previous year comes from a join of the per-(country, year)
+    table with itself shifted by one year, so no window collects a country.
+    """
+    facts = star.fact_catalog.filter(F.col("date_id").isNotNull() & F.col("country_id").isNotNull())
+    years = star.dim_date.select("date_id", "year_added")
+    per_cell = (facts.groupBy("country_id", "date_id").agg(F.count(F.lit(1)).alias("n")).join(years, "date_id")
+                .groupBy("country_id", "year_added").agg(F.sum("n").alias("n")))
+    tokens = cell_tokens(star, "country", exclude_unknown=True).select("country_id", "token_key")
+    yearly = per_cell.join(tokens, "country_id").groupBy("token_key", "year_added").agg(
+        F.sum("n").cast("long").alias("titles"))
+    before = yearly.select("token_key", (F.col("year_added") + 1).alias("year_added"),
+                           F.col("titles").alias("previous_titles"))
+    grown = yearly.join(before, ["token_key", "year_added"], "left").withColumn(
+        "previous_titles", F.coalesce("previous_titles", F.lit(0)).cast("long"))
+    named = grown.join(token_spelling(star, "country"), "token_key")
+    return named.select(F.col("spelling").alias("country"), F.col("year_added").cast("int"), "titles",
+                        "previous_titles", (F.col("titles") - F.col("previous_titles")).alias("change")).orderBy(
+        "country", "year_added")

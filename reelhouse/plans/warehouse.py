@@ -112,7 +112,7 @@ def quality_gate(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def blocking_failures(tables: dict[str, DataFrame]) -> list[str]:
-    """Names of blocking rules with violations (driver receives at most six rows)."""
+    """Names of blocking rules with violations (the Spark driver receives at most six rows)."""
     gate = quality_gate(tables).filter(F.col("blocking") & ~F.col("passed")).select("rule")
     return [r["rule"] for r in gate.collect()]
 

@@ -13,7 +13,7 @@ ANALYSES = [A.catalog_full, A.country_summary, A.type_distribution, A.top_countr
             A.release_to_addition_lag, A.approx_runtime_percentiles, T.country_summary_token,
             T.top_directors_token, T.top_categories_token, T.market_format_mix_token,
             T.top_genres_by_country_token, T.country_genre_matrix, T.runtime_by_country, T.rating_by_country,
-            T.genre_trend_by_year]
+            T.genre_trend_by_year, T.country_growth_by_year]
 
 FORBIDDEN = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython",
              "FlatMapGroupsInPandas", "MapInPandas")
