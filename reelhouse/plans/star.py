@@ -112,13 +112,17 @@ def build_member_dimensions(rows: DataFrame) -> dict[str, DataFrame]:
 
 
 def build_fact(rows: DataFrame, content: DataFrame, director: DataFrame, country: DataFrame,
-               category: DataFrame, dates: DataFrame, clean_lookup: bool = False) -> DataFrame:
+               category: DataFrame, dates: DataFrame, clean_lookup: bool = False,
+               carry_content: bool = False) -> DataFrame:
     """Resolve each staged row to its content version(s) and optional members.
 
     Content is required (inner join on show_id, one fact per content version);
     director, country, genre and date are left lookups. By default countries and
     genres are looked up as staged, so a padded cell finds no member;
-    ``clean_lookup`` applies the dimensions' own cleaning first.
+    ``clean_lookup`` applies the dimensions' own cleaning first. With
+    ``carry_content`` the facts keep their content's show_id and title (as
+    ``_c_show_id`` / ``_c_title``), so the duplicate report needs no second
+    join of fact and content.
     """
     country_key = clean_country("country") if clean_lookup else F.col("country")
     category_key = F.trim(F.col("listed_in")) if clean_lookup else F.col("listed_in")
@@ -132,17 +136,24 @@ def build_fact(rows: DataFrame, content: DataFrame, director: DataFrame, country
         parse_added_date("date_added").alias("_k_date"),
     )
     facts = (
-        staged.join(content.select("content_id", "first_seq", fold(F.col("show_id")).alias("_k_show")), "_k_show")
+        staged.join(content.select("content_id", "first_seq", fold(F.col("show_id")).alias("_k_show"),
+                                   F.col("show_id").alias("_c_show_id"), F.col("title").alias("_c_title")),
+                    "_k_show")
         .join(director.select("director_id", fold(F.col("director_name")).alias("_k_dir")), "_k_dir", "left")
         .join(country.select("country_id", fold(F.col("country_name")).alias("_k_cty")), "_k_cty", "left")
         .join(category.select("category_id", fold(F.col("category_name")).alias("_k_cat")), "_k_cat", "left")
         .join(dates.select("date_id", F.col("date_added").alias("_k_date")), "_k_date", "left")
     )
+    carried = ["_c_show_id", "_c_title"] if carry_content else []
     facts = facts.select("content_id", "first_seq", "director_id", "country_id", "category_id", "date_id",
-                         "release_year", "source_seq")
+                         "release_year", "source_seq", *carried)
     ided = with_dense_id(facts, "fact_id", ["source_seq", "first_seq", "content_id"])
-    return ided.select("fact_id", "content_id", "director_id", "country_id", "category_id", "date_id",
-                       "release_year", "source_seq", "first_seq")
+    return ided.select("fact_id", *FACT_COLUMNS[1:], *carried)
+
+
+# Columns of the published fact table.
+FACT_COLUMNS = ("fact_id", "content_id", "director_id", "country_id", "category_id", "date_id",
+                "release_year", "source_seq", "first_seq")
 
 
 DUPLICATE_KEY = ["_k_title", "director_id", "release_year"]
@@ -155,8 +166,12 @@ def find_duplicates(fact: DataFrame, content: DataFrame) -> DataFrame:
     Only groups with two or more facts are numbered; numbering is skew-safe, so
     one very large group is spread over many tasks.
     """
-    titled = fact.join(content.select("content_id", "show_id", "title", fold(F.col("title")).alias("_k_title")),
-                       "content_id")
+    if "_c_title" in fact.columns:
+        titled = fact.withColumnsRenamed({"_c_show_id": "show_id", "_c_title": "title"}).withColumn(
+            "_k_title", fold(F.col("title")))
+    else:
+        titled = fact.join(content.select("content_id", "show_id", "title",
+                                          fold(F.col("title")).alias("_k_title")), "content_id")
     sizes = titled.groupBy(*DUPLICATE_KEY).count().filter(F.col("count") > 1).drop("count")
     on = None
     for c in DUPLICATE_KEY:
@@ -200,8 +215,9 @@ def build_star(rows: DataFrame, clean_lookup: bool = False, checkpoint: bool = T
     members = build_member_dimensions(rows)
     director, country = members["dim_director"], members["dim_country"]
     category, dates = members["dim_category"], members["dim_date"]
-    fact = build_fact(rows, content, director, country, category, dates, clean_lookup)
-    dups = keep(find_duplicates(fact, content))
+    wide = build_fact(rows, content, director, country, category, dates, clean_lookup, carry_content=True)
+    fact = wide.select(*FACT_COLUMNS)
+    dups = keep(find_duplicates(wide, content))
     purged = keep_first(fact, dups)
     star = Star(content, director, country, category, dates, purged)
     return Load(star, fact, dups)
