@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import exact_dedup, line_dedup, packing, sharding
-from reelhouse.llm.common import tokenizer_file
+from reelhouse.llm import exact_dedup, jaccard, language, line_dedup, packing, pieces, quality, sharding, toxicity, urls
+from reelhouse.llm.common import staged, tokenizer_file
+from reelhouse.llm.samples import labelled_sample
 from reelhouse.sources.tables import read_table
 
 SEQUENCE = 2048
 SHARDS = 24
 
+# Hosts and paths that are decided by hand.
+URL_RULES = (
+    ("net/", "block"),
+    ("example.net/en/", "allow"),
+    ("example.com/de/", "block"),
+    ("org/fr/", "allow"),
+)
+
+
+def _remainder(divisor: int) -> Column:
+    """The fold of a document: crc32 of doc_id as text, modulo ``divisor``; a NULL doc_id is in fold 0."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor, F.lit(0))
+
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences, with a checksum of its ids."""
@@ -39,3 +53,65 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one holds already."""
     return line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids and of the text decoded from them."""
+    docs = read_table(spark, data_dir, "documents")
+    encoded = pieces.encode_documents(docs, tokenizer_file("piece_bpe_32k.model"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2("ids_text", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document's quality rules count, and whether it is kept. Cutoffs are proven per language."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    counted = staged(quality.with_counts(docs).drop("text"))
+    judged = quality.apply_rules(counted, read_table(spark, data_dir, "labels"), F.col("lang"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                         "kept", "n_upper_words")
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 1500, most_chars: int = 8000) -> toxicity.ToxicityModel:
+    """Fit the toxicity model to up to ``most`` documents per label, of up to ``most_chars`` characters.
+
+    Labels outside fold 0 of five are used; fold 0 is held out.
+    """
+    known = labels.filter((_remainder(5) != 0) & F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").alias("label"))
+    share = known.agg(F.avg("label")).first()[0]
+    return toxicity.ToxicityModel().fit(labelled_sample(docs, known, most, most_chars), share or 0.0)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, with the offsets of its toxic words."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score_documents(docs, fit_toxicity(docs, read_table(spark, data_dir, "labels")))
+    return scored.select("doc_id", (_remainder(5) == 0).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "toxic_spans")
+
+
+def document_languages(spark: SparkSession, data_dir: str, most: int = 250, most_chars: int = 10_000) -> DataFrame:
+    """Each document's likeliest language.
+
+    Learned from up to ``most`` documents per language, of up to ``most_chars`` characters, outside fold 1 of three.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    known = docs.filter((_remainder(3) != 1) & F.col("lang").isNotNull()).select("doc_id", F.col("lang").alias("label"))
+    counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    shares = {k: n / sum(counts.values()) for k, n in counts.items()}
+    model = language.LanguageModel(language.vocabulary_pieces(tokenizer_file("piece_bpe_32k.model"))).fit(
+        labelled_sample(docs, known, most, most_chars), shares)
+    found = language.identify_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", (_remainder(3) == 1).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by curated rules and the path templates learned from them."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return urls.filter_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
+def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies and its number of links: five-word n-grams, similarity 0.8 or more."""
+    return jaccard.similar_documents(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "class_id", "class_size", "links")
