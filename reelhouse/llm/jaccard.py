@@ -233,7 +233,8 @@ def similar_documents(docs: DataFrame, n: int = 5, similarity: float = 0.8, reca
     text = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("row"), "text")
     pairs = F.explode(F.transform(F.sequence(F.lit(0), "last"), lambda j: F.struct(
         F.least("block", j).alias("x"), F.greatest("block", j).alias("y"))))
-    members = text.join(placed.join(last, "group"), "row").select("*", pairs.alias("p")).select("*", "p.x", "p.y")
+    # A merge join at every size: what it moves then follows the texts, whatever fits a broadcast.
+    members = text.join(placed.join(last, "group").hint("merge"), "row").select("*", pairs.alias("p")).select("*", "p.x", "p.y")
     found = staged(verified_links(members, n, similarity))
 
     linked = found.groupBy("set_id").agg(F.sum("links").alias("linked"))
@@ -259,4 +260,4 @@ def one_of_each_class(docs: DataFrame, n: int = 5, similarity: float = 0.8, reca
     found = similar_documents(docs, n, similarity, recall)
     chosen = found.filter("row = class_row").select(F.col("row").alias("_row")).distinct()
     keyed = docs.withColumn("_row", row_key(F.col("doc_id"), F.col("text")))
-    return keyed.join(chosen, "_row").dropDuplicates(["_row"]).select(*docs.columns)
+    return keyed.join(chosen.hint("merge"), "_row").dropDuplicates(["_row"]).select(*docs.columns)

@@ -58,7 +58,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         "_starts", lambda p: F.array(*[p + k for k in range(WINDOW)])))).alias("_covered"))
 
     split = docs.withColumns({"_row": row_key(F.col("doc_id"), F.col("text")), "_lines": F.split("text", "\n")}).drop("text")
-    found = split.join(covered, "_row", "left")
+    found = split.join(covered.hint("merge"), "_row", "left")  # moves the texts once, at every size
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_covered"))
     text = F.when(F.col("_covered").isNull(), F.array_join("_lines", "\n")).otherwise(
         F.array_join(F.transform(kept, lambda i: F.col("_lines")[i]), "\n"))
