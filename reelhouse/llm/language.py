@@ -117,6 +117,8 @@ class LanguageModel:
         for language, text in samples:
             words[language].update(w for word in WORD.findall(text.lower()) for w in _runs(word))
         self.languages = sorted(k for k, v in words.items() if v)
+        if not self.languages:
+            return self
         every = sorted({w for counts in words.values() for w in counts})
         weights = np.array([[words[k][w] for k in self.languages] for w in every], dtype=float).reshape(len(every), -1)
         letters = {"^", *"".join(every)}

@@ -150,8 +150,9 @@ class ToxicityModel:
         split = unlike([(int(y), [w.lower() for w in WORD.findall(t)]) for y, t in samples])
         if len({y for y, _ in split}) < 2:
             return self
-        # Every fourth document is kept for the document score, so that it is fitted to words the field hasn't seen.
-        learned = [x for i, x in enumerate(split) if i % 4]
+        # Every fourth document of a kind is kept for the document score, which is so fitted to words the field hasn't seen.
+        kinds = [[x for x in split if x[0] == kind] for kind in (0, 1)]
+        learned = [x for kind in kinds for i, x in enumerate(kind) if i % 4]
         chosen = [(words, tags) for (_, words), tags in zip(learned, label_words(learned)) if tags is not None and words]
         if not chosen:
             return self
@@ -181,9 +182,7 @@ class ToxicityModel:
         self.weights[0] = 0
 
         # The document score: logistic regression, weighted to the corpus's share of toxic documents.
-        split = split[::4]
-        if len({y for y, _ in split}) < 2:
-            return self
+        split = [x for kind in kinds for x in kind[::4]]
         y = np.array([t for t, _ in split], dtype=float)
         table: dict[str, float] = {}
         marginals, lengths = self.words([w for _, w in split], table)

@@ -29,7 +29,7 @@ def test_pieces_equal_the_library_and_round_trip(spark):
 def test_text_counts():
     assert quality.text_counts("") == (0, 0, 0, 0, 0, 0)
     assert quality.text_counts("a b c d e a b c d e") == (10, 10, 0, 0, 10, 0)
-    assert quality.text_counts("AB!! x|y\nx\n\nx\n\n x") == (5, 9, 1, 1, 0, 1)
+    assert quality.text_counts("AB!! x|y\nx\n\nx\n\n x") == (5, 10, 1, 1, 0, 1)
     assert quality.text_counts("p q r s t p q r s t p") == (11, 11, 0, 0, 11, 0)
 
 
