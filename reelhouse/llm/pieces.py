@@ -43,10 +43,11 @@ class WordTable(dict):
 
     def add(self, words: Iterable[str]) -> None:
         """Segment the ``words`` that are new."""
-        new = [w for w in set(words) if w not in self]
+        words = set(words)
+        new = [w for w in words if w not in self]
         if len(self) + len(new) > self._most:
             self.clear()
-            new = list(set(words))
+            new = list(words)
         # The library puts a marker before each text itself, which stands for a word's first one.
         for word, ids in zip(new, self.processor.encode([w[1:] for w in new], num_threads=1)):
             if len(word) == 1:

@@ -26,6 +26,15 @@ def test_pieces_equal_the_library_and_round_trip(spark):
     assert pieces.encode_documents(docs.limit(0), tokenizer_file(MODEL)).count() == 0
 
 
+def test_word_table_starts_anew_when_full():
+    with open(tokenizer_file(MODEL), "rb") as file:
+        table = pieces.WordTable(file.read(), most=3)
+    for batch in ([" a", " b"], [" b", " c", " d"], [" e"]):
+        table.add(iter(batch))
+        assert all(table[w][0] == table.processor.encode(w[1:]) for w in batch)
+        assert len(table) <= 3
+
+
 def test_text_counts():
     assert quality.text_counts("") == (0, 0, 0, 0, 0, 0)
     assert quality.text_counts("a b c d e a b c d e") == (10, 10, 0, 0, 10, 0)
