@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -21,7 +22,7 @@ _MARKED_WORD = re.compile(f"[ {MARKER}]+[^ {MARKER}]*")
 
 
 class WordTable(dict):
-    """marked word -> (ids, the ids in decimal joined by spaces).
+    """marked word -> its ids in decimal, joined by spaces.
 
     ``model`` is the content of a SentencePiece model that keeps white space as it is and puts a
     marker before each text. The table starts anew when it holds ``most`` words,
@@ -44,15 +45,20 @@ class WordTable(dict):
     def add(self, words: Iterable[str]) -> None:
         """Segment the ``words`` that are new."""
         words = set(words)
-        new = [w for w in words if w not in self]
+        new = words - self.keys()
         if len(self) + len(new) > self._most:
             self.clear()
-            new = list(words)
+            new = words
+        new = list(new)
         # The library puts a marker before each text itself, which stands for a word's first one.
         for word, ids in zip(new, self.processor.encode([w[1:] for w in new], num_threads=1)):
             if len(word) == 1:
                 ids = [self.processor.piece_to_id(MARKER)]
-            self[word] = (ids, " ".join(map(str, ids)))
+            self[word] = " ".join(map(str, ids))
+
+    def encoded(self, words: list[str]) -> str:
+        """The ids of a text of known ``words`` and the end id, in decimal, joined by spaces."""
+        return " ".join([*map(self.__getitem__, words), str(self.processor.eos_id())])
 
 
 def marked_words(text: str) -> list[str]:
@@ -85,15 +91,13 @@ def encode_documents(docs: DataFrame, model_file: str, batch_chars: int = 4_000_
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(model.value)
-        end = table.processor.eos_id()
         for batch in batches:
             for keys, texts in groups(batch):
                 words = list(map(marked_words, texts))
                 table.add(chain.from_iterable(words))
-                found = [[table[w] for w in each] for each in words]
-                ids = [[*chain.from_iterable(f[0] for f in each), end] for each in found]
-                written = [" ".join([*(f[1] for f in each), str(end)]) for each in found]
-                decoded = [table.processor.decode(x) for x in ids]
+                written = list(map(table.encoded, words))
+                ids = [np.fromstring(x, dtype=np.int32, sep=" ") for x in written]
+                decoded = [table.processor.decode(x.tolist()) for x in ids]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys, batch.schema.field(0).type), pa.array(ids, pa.list_(pa.int32())),
                      pa.array(written, pa.string()), pa.array(decoded, pa.string())],

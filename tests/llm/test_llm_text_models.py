@@ -31,7 +31,7 @@ def test_word_table_starts_anew_when_full():
         table = pieces.WordTable(file.read(), most=3)
     for batch in ([" a", " b"], [" b", " c", " d"], [" e"]):
         table.add(iter(batch))
-        assert all(table[w][0] == table.processor.encode(w[1:]) for w in batch)
+        assert all(table[w] == " ".join(map(str, table.processor.encode(w[1:]))) for w in batch)
         assert len(table) <= 3
 
 
