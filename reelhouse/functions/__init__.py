@@ -6,7 +6,6 @@ from reelhouse.functions.text import (
     clean_country,
     leading_number,
     parse_added_date,
-    contains_folded,
 )
 from reelhouse.functions.classify import (
     DURATION_LABELS,
@@ -21,7 +20,6 @@ __all__ = [
     "clean_country",
     "leading_number",
     "parse_added_date",
-    "contains_folded",
     "DURATION_LABELS",
     "classify_duration",
     "classify_duration_sql",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.functions.text import fold, fold_sql, leading_number
+from reelhouse.functions.text import LEADING_DIGITS, fold, fold_sql, leading_number
 
 # Segment labels of the catalogue's duration classifier, in branch order:
 # series, short movie (<90 min), standard movie (90-120 min), long movie (>120 min), unknown.
@@ -33,15 +33,13 @@ def classify_duration_sql(type_expr: str, duration_expr: str, labels: dict[str,
     lab = {**DURATION_LABELS, **(labels or {})}
     t = fold_sql(type_expr)
     d = fold_sql(duration_expr)
-    minutes = (
-        f"coalesce(try_cast(nullif(regexp_extract({duration_expr}, '^ *([0-9]{{1,38}})', 1), '') "
-        f"as decimal(38,0)), 0)"
-    )
+    digits = f"regexp_extract({duration_expr}, '{LEADING_DIGITS}', 1)"
+    minutes = f"if(length({digits}) > 9, 999999999, cast(concat('0', {digits}) as int))"
     return (
         f"CASE WHEN {t} = 'tv show' THEN {_quote(lab['series'])} "
         f"WHEN {t} = 'movie' AND {d} LIKE '%min%' THEN "
-        f"CASE WHEN {minutes} < 90 THEN {_quote(lab['short'])} "
-        f"WHEN {minutes} <= 120 THEN {_quote(lab['standard'])} "
+        f"CASE WHEN coalesce({minutes}, 0) < 90 THEN {_quote(lab['short'])} "
+        f"WHEN coalesce({minutes}, 0) <= 120 THEN {_quote(lab['standard'])} "
         f"ELSE {_quote(lab['long'])} END "
         f"ELSE {_quote(lab['unknown'])} END"
     )

@@ -3,14 +3,13 @@
 Comparisons in the catalogue ignore case and accents while spaces still count.
 Rather than an ICU collation (which forces sort-based aggregation and cannot be
 indexed for substring search), every comparison goes through ``fold``: accented
-Latin letters are mapped to their base letter, then the text is lower-cased.
-The result is a plain string, so grouping and joins run on hash paths and the
-substring bridge can index folded n-grams.
+letters are mapped to their base letter, then the text is lower-cased.
+The result is a plain string, so joins run on hash paths and the substring bridge
+can index folded n-grams.
 """
 
 from __future__ import annotations
 
-import itertools
 import unicodedata
 
 from pyspark.sql import Column
@@ -18,28 +17,23 @@ from pyspark.sql import functions as F
 
 
 def _accent_table() -> tuple[str, str]:
-    """Map lower-case accented Latin letters to their base letter; list marks to delete.
-
-    The table is derived by rule: a code point from the Latin-1 Supplement,
-    Latin Extended-A/B or Latin Extended Additional blocks, taken in lower case,
-    whose canonical decomposition is an ASCII letter followed only by combining
-    marks maps to that letter. The combining diacritical marks (U+0300-U+036F)
-    come last in the source string with no counterpart, so ``translate``
-    deletes them; text stored in decomposed form folds the same way.
+    """Map lower-case accented letters of all scripts to their base letter; list marks to delete.
+
+    The table is derived by rule: a letter, taken in lower case, whose canonical
+    decomposition is a letter followed only by combining marks maps to that first letter. The
+    combining diacritical marks (U+0300-U+036F) and all marks found in such
+    decompositions come last in the source string with no counterpart, so
+    ``translate`` deletes them; text stored in decomposed form folds the same way.
     """
-    src, dst = [], []
-    blocks = itertools.chain(range(0x00C0, 0x0250), range(0x1E00, 0x1F00))
-    for cp in blocks:
+    bases: dict[str, str] = {}
+    marks = {chr(cp) for cp in range(0x0300, 0x0370)}
+    for cp in range(0x00C0, 0x10000):
         ch = chr(cp).lower()
-        if len(ch) != 1 or ch in src:
-            continue
-        decomposed = unicodedata.normalize("NFD", ch)
-        base, marks = decomposed[0], decomposed[1:]
-        if marks and base.isascii() and base.isalpha() and all(unicodedata.combining(m) for m in marks):
-            src.append(ch)
-            dst.append(base.lower())
-    marks = [chr(cp) for cp in range(0x0300, 0x0370)]
-    return "".join(src + marks), "".join(dst)
+        base, *accents = unicodedata.normalize("NFD", ch)
+        if len(ch) == 1 and accents and base.isalpha() and all(map(unicodedata.combining, accents)):
+            bases[ch] = base.lower()
+            marks.update(accents)
+    return "".join([*bases, *sorted(marks)]), "".join(bases.values())
 
 
 ACCENTED, UNACCENTED = _accent_table()
@@ -48,8 +42,9 @@ _PY_TABLE = {ord(a): (UNACCENTED[i] if i < len(UNACCENTED) else None) for i, a i
 
 def fold(col: Column | str) -> Column:
     """Case- and accent-insensitive comparison key; NULL stays NULL, spaces count."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.translate(F.lower(c), ACCENTED, UNACCENTED)
+    c = F.lower(F.col(col) if isinstance(col, str) else col)
+    plain = F.octet_length(c) == F.char_length(c)  # ASCII has nothing to map
+    return F.when(plain, c).otherwise(F.translate(c, ACCENTED, UNACCENTED))
 
 
 def fold_sql(expr: str) -> str:
@@ -57,11 +52,6 @@ def fold_sql(expr: str) -> str:
     return f"translate(lower({expr}), '{ACCENTED}', '{UNACCENTED}')"
 
 
-def contains_folded(haystack: Column, needle: str) -> Column:
-    """True when ``haystack`` contains ``needle`` ignoring case and accents."""
-    return fold(haystack).contains(_fold_literal(needle))
-
-
 def _fold_literal(text: str) -> str:
     return text.lower().translate(_PY_TABLE)
 
@@ -77,16 +67,22 @@ def clean_country(col: Column | str) -> Column:
     return F.ltrim(F.ltrim(F.trim(c), F.lit(",")))
 
 
+# The digits after leading spaces and zeros.
+LEADING_DIGITS = "^ *0*([0-9]*)"
+
+
 def leading_number(col: Column | str) -> Column:
     """Number formed by the leading decimal digits after leading spaces; 0 when none.
 
-    Returns a ``decimal(38,0)`` so averages can be rounded exactly half up; a NULL
-    input stays NULL.
+    Returns a ``decimal(38,0)`` so averages can be rounded exactly half up; leading
+    zeros don't count, and a number of more than 30 digits counts as 10^30, which leaves
+    room for sums. A NULL input stays NULL.
     """
     c = F.col(col) if isinstance(col, str) else col
-    digits = F.regexp_extract(c, r"^ *([0-9]{1,38})", 1)
-    number = F.coalesce(F.nullif(digits, F.lit("")).try_cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)"))
-    return F.when(c.isNotNull(), number)
+    digits = F.regexp_extract(c, LEADING_DIGITS, 1)
+    number = (F.when(digits == "", F.lit(0)).when(F.length(digits) > 30, F.lit("1" + "0" * 30).cast("decimal(38,0)"))
+              .otherwise(digits.try_cast("decimal(38,0)")))
+    return F.when(c.isNotNull(), number.cast("decimal(38,0)"))
 
 
 # Full English month names accepted in an added date such as "September 5, 2020".

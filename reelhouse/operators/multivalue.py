@@ -2,10 +2,11 @@
 
 Substring mode pairs each cell with every member whose folded text occurs in the
 cell's folded text. It is answered with equi-joins, never a nested loop: a member
-of at most ``q`` characters is matched against the distinct substrings of that
+of at most ``SHORT`` characters is matched against the distinct substrings of that
 length of every cell (the empty member against every cell); a longer member is
-matched on its rarest ``q``-gram among the cells and then confirmed with
-``instr``. Candidate pairs therefore scale with real matches, not cells x members.
+matched on its rarest piece among the cells and then confirmed with ``instr``. The
+pieces are as long as the member allows (4, 8, ... 128 characters): there are only
+so many short ones, and with those the candidates would outgrow the real matches.
 
 Token mode splits a cell at commas, trims outer spaces, drops empty pieces and
 keeps the first spelling of pieces equal ignoring case and accents.
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.text import fold
 
-GRAM = 3
+SHORT = 3
+PIECES = (4, 8, 16, 32, 64, 128)
 
 
 def _substrings(col: F.Column, length: int) -> F.Column:
@@ -32,7 +34,7 @@ def _substrings(col: F.Column, length: int) -> F.Column:
 
 
 def substring_bridge(cells: DataFrame, cell_id: str, cell_name: str,
-                     members: DataFrame, member_id: str, member_name: str, q: int = GRAM) -> DataFrame:
+                     members: DataFrame, member_id: str, member_name: str) -> DataFrame:
     """(cell_id, member_id) for every cell containing the member as a substring.
 
     Text compares ignoring case and accents; ``%`` and ``_`` are ordinary
@@ -42,16 +44,18 @@ def substring_bridge(cells: DataFrame, cell_id: str, cell_name: str,
     m = members.select(F.col(member_id).alias("_mid"), fold(F.col(member_name)).alias("_mf"))
     m = m.withColumn("_ml", F.char_length("_mf"))
 
-    # Every distinct gram of each cell, for lengths 0..q (q-grams also index long members).
-    all_grams = F.array_distinct(F.concat(*[_substrings(F.col("_cf"), n) for n in range(q + 1)]))
+    # Every distinct substring of each cell of the lengths that members are matched on.
+    all_grams = F.concat(*[F.array_distinct(_substrings(F.col("_cf"), n)) for n in (*range(SHORT + 1), *PIECES)])
     cell_grams = c.select("_cid", F.explode(all_grams).alias("_g"))
 
-    short = m.filter(F.col("_ml") <= q).select("_mid", F.col("_mf").alias("_g"), F.lit(False).alias("_verify"))
+    short = m.filter(F.col("_ml") <= SHORT).select("_mid", F.col("_mf").alias("_g"), F.lit(False).alias("_verify"))
 
-    long_members = m.filter(F.col("_ml") > q)
-    freq = cell_grams.filter(F.char_length("_g") == q).groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))
-    member_grams = long_members.select(
-        "_mid", F.posexplode(_substrings(F.col("_mf"), q)).alias("_pos", "_g"))
+    long_members = m.filter(F.col("_ml") > SHORT)
+    freq = cell_grams.filter(F.char_length("_g") > SHORT).groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))
+    pieces = _substrings(F.col("_mf"), PIECES[0])
+    for length in PIECES[1:]:
+        pieces = F.when(F.col("_ml") >= length, _substrings(F.col("_mf"), length)).otherwise(pieces)
+    member_grams = long_members.select("_mid", F.posexplode(pieces).alias("_pos", "_g"))
     ranked = member_grams.join(freq, "_g", "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
     rarest = ranked.groupBy("_mid").agg(F.min_by("_g", F.struct("_n", "_pos")).alias("_g"))
     long_keys = rarest.select("_mid", "_g", F.lit(True).alias("_verify"))

@@ -86,21 +86,27 @@ def counts_by(star: Star, key: str) -> DataFrame:
 def half_up_ratio(numerator: Column, denominator: Column, places: int) -> Column:
     """numerator / denominator rounded half up to ``places`` decimals, exactly.
 
-    Both inputs are non-negative integers; the result is a decimal computed with
-    integer arithmetic, so no intermediate rounding can shift a half.
+    Both inputs are non-negative integers. The remainder is taken off before
+    dividing, so Spark never rounds a quotient and no half can shift.
     """
     scale = 10 ** places
     num = numerator.cast("decimal(38,0)") * F.lit(2 * scale) + denominator.cast("decimal(38,0)")
-    k = F.floor(num / (denominator.cast("decimal(38,0)") * F.lit(2)))
+    den = denominator.cast("decimal(38,0)") * F.lit(2)
+    k = (num - num % den) / den
     return (k.cast("decimal(38,0)") / F.lit(scale)).cast(f"decimal(38,{places})")
 
 
 def mean_minutes(total: Column, count: Column) -> Column:
-    """Average rounded half up to 4 decimals, then half up to 1 decimal, as double."""
-    k4 = F.floor((total.cast("decimal(38,0)") * F.lit(20000) + count.cast("decimal(38,0)"))
-                 / (count.cast("decimal(38,0)") * F.lit(2)))
-    k1 = F.floor((k4.cast("decimal(38,0)") + F.lit(500)) / F.lit(1000))
-    return (k1.cast("decimal(38,0)") / F.lit(10)).cast("double")
+    """Average rounded half up to 4 decimals, then half up to 1 decimal, as double.
+
+    From 10^24 on a double has no decimals left to round, so it is divided as it is.
+    """
+    num = total.cast("decimal(38,0)") * F.lit(20000) + count.cast("decimal(38,0)")
+    den = count.cast("decimal(38,0)") * F.lit(2)
+    k4 = ((num - num % den) / den).cast("decimal(38,0)") + F.lit(500)
+    k1 = ((k4 - k4 % F.lit(1000)) / F.lit(1000)).cast("decimal(38,0)")
+    return F.when(total < F.lit("1" + "0" * 24).cast("decimal(38,0)"), (k1 / F.lit(10)).cast("double")).otherwise(
+        total.cast("double") / count.cast("double"))
 
 
 # -- views -------------------------------------------------------------------------
@@ -155,16 +161,19 @@ def dimension_bridge(star: Star, table: str, id_col: str, name_col: str) -> Data
     return cache[key]
 
 
-def bridge_to(star: Star, table: str, id_col: str, name_col: str, members: DataFrame) -> DataFrame:
+def bridge_to(star: Star, table: str, id_col: str, name_col: str, members: DataFrame,
+              with_commas: bool = False) -> DataFrame:
     """(``_cell``, ``_member``) pairs for the given members of a dimension.
 
-    Comma-free members come from the shared bridge; any other member (a listed
-    name that holds a comma) is matched on its own.
+    Members come from the shared bridge, which has those without a comma. Where a
+    caller's own list holds a name with a comma, ``with_commas`` matches such names too.
     """
     plain = members.filter(~F.col(name_col).contains(","))
-    listed = members.filter(F.col(name_col).contains(","))
     shared = dimension_bridge(star, table, id_col, name_col).join(
         plain.select(F.col(id_col).alias("_member")), "_member", "left_semi")
+    if not with_commas:
+        return shared.select("_cell", "_member")
+    listed = members.filter(F.col(name_col).contains(","))
     extra = substring_bridge(getattr(star, table), id_col, name_col, listed, id_col, name_col).toDF(
         "_cell", "_member")
     return shared.select("_cell", "_member").unionByName(extra)
@@ -329,7 +338,8 @@ def top_genres_by_country(star: Star, countries: tuple[str, ...] = DEFAULT_GENRE
     keys = [fold_literal(c) for c in countries]
     country_members = star.dim_country.filter(fold(F.col("country_name")).isin(keys))
     genre_members = member_names(star.dim_category, "category_name", exclude_unknown=False, drop_blank=False)
-    cbridge = bridge_to(star, "dim_country", "country_id", "country_name", country_members).toDF(
+    cbridge = bridge_to(star, "dim_country", "country_id", "country_name", country_members,
+                        with_commas=any("," in c for c in countries)).toDF(
         "country_id", "_cm")
     gbridge = bridge_to(star, "dim_category", "category_id", "category_name", genre_members).toDF(
         "category_id", "_gm")

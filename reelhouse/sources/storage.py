@@ -93,11 +93,18 @@ class VersionedStore:
         return f"{self.root}/runs/{stamp}-{uuid.uuid4().hex[:12]}"
 
     def commit(self, tables: dict[str, list[str]], meta: dict | None = None) -> int:
-        """Create the next manifest; this single file is the completion marker."""
+        """Create the next manifest; this single file is the completion marker.
+
+        It is written under another name and then renamed, so readers meet it whole
+        or not at all, and a run stopped before the rename leaves the current version as it was.
+        """
         versions = self.versions()
         v = (versions[-1] + 1) if versions else 1
         doc = {"tables": tables, "meta": meta or {}, "committed_at": time.time()}
-        self._write_text(f"{self.manifest_dir}/{v:010d}.json", json.dumps(doc, sort_keys=True))
+        draft, final = f"{self.manifest_dir}/{uuid.uuid4().hex}.draft", f"{self.manifest_dir}/{v:010d}.json"
+        self._write_text(draft, json.dumps(doc, sort_keys=True))
+        if self._exists(final) or not self._fs.rename(self._path(draft), self._path(final)):
+            raise FileExistsError(f"version {v} under {self.root} was committed by another run")
         return v
 
     def table_paths(self, table: str, version: int | None = None) -> list[str]:
@@ -139,13 +146,14 @@ def stage(store: VersionedStore, df: DataFrame, mode: str = "overwrite", table:
 
 
 def publish(store: VersionedStore, tables: dict[str, DataFrame], checks=None,
-            stop_after: int | None = None, meta: dict | None = None) -> int:
+            stop_after: int | None = None, meta: dict | None = None, keep_others: bool = False) -> int:
     """Publish every table of a load together, or not at all.
 
     Each table is written to the run's own folder; ``checks`` gets the tables
     read back and returns the names of failed blocking rules. Only when all
     tables are written and no rule failed is the manifest created. ``stop_after``
-    stops the run after that many tables, as an interruption would.
+    stops the run after that many tables, as an interruption would. With
+    ``keep_others`` the new version also holds the current version's other tables, from the folders they are in.
     """
     run = store.new_run_dir()
     written: dict[str, list[str]] = {}
@@ -158,7 +166,8 @@ def publish(store: VersionedStore, tables: dict[str, DataFrame], checks=None,
         failures = list(checks(read_back))
         if failures:
             raise PublishRejected("blocking checks failed: " + ", ".join(failures), failures)
-    return store.commit(written, meta)
+    others = (store.manifest() or {"tables": {}})["tables"] if keep_others else {}
+    return store.commit({**others, **written}, meta)
 
 
 def init_warehouse(store: VersionedStore, schemas: dict[str, str]) -> int:

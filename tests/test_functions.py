@@ -12,9 +12,9 @@ from reelhouse.functions import (
 
 
 def test_fold_ignores_case_and_accents_but_not_spaces(spark):
-    df = spark.createDataFrame([("ARDÜ",), ("ardu",), ("Ardu ",), ("Ramón",), (None,)], "s string")
+    df = spark.createDataFrame([("ARDÜ",), ("ardu",), ("Ardu ",), ("Ramón",), ("Ёлка",), ("Αθήνα",), (None,)], "s string")
     got = [r[0] for r in df.select(fold("s")).collect()]
-    assert got == ["ardu", "ardu", "ardu ", "ramon", None]
+    assert got == ["ardu", "ardu", "ardu ", "ramon", "елка", "αθηνα", None]
 
 
 def test_clean_country_strips_leading_commas_after_trim(spark):
@@ -24,9 +24,10 @@ def test_clean_country_strips_leading_commas_after_trim(spark):
 
 
 def test_leading_number(spark):
-    df = spark.createDataFrame([("90 min",), ("90min",), ("  7 mins",), ("min",), (None,)], "s string")
-    got = [r[0] for r in df.select(leading_number("s").cast("long")).collect()]
-    assert got == [90, 90, 7, 0, None]
+    df = spark.createDataFrame([("90 min",), ("90min",), ("  7 mins",), ("min",), ("0" * 38 + "95 min",),
+                                ("9" * 30,), ("1" + "0" * 40,), ("000",), (None,)], "s string")
+    got = [r[0] for r in df.select(leading_number("s")).collect()]
+    assert got == [90, 90, 7, 0, 95, 10 ** 30 - 1, 10 ** 30, 0, None]
 
 
 def test_parse_added_date_is_strict(spark):
@@ -40,7 +41,8 @@ def test_parse_added_date_is_strict(spark):
 def test_classifier_column_and_sql_function_agree(spark):
     pairs = [("TV Show", "2 Seasons"), ("tv show", None), ("Movie", "89 min"), ("movie", "90min"),
              ("Movie", "120 MIN"), ("Movie", "121 min"), ("Movie", None), ("Movie", "min"),
-             ("Short", "10 min"), (None, "90 min"), ("Movie", "1 Season")]
+             ("Short", "10 min"), (None, "90 min"), ("Movie", "1 Season"),
+             ("Movie", "0" * 40 + "95 min"), ("Movie", "1" + "0" * 40 + " min")]
     df = spark.createDataFrame(pairs, "type string, duration string")
     register_functions(spark)
     df.createOrReplaceTempView("pairs")
@@ -49,7 +51,20 @@ def test_classifier_column_and_sql_function_agree(spark):
     assert by_sql == by_col
     L = DURATION_LABELS
     assert [r.s for r in by_col] == [L["series"], L["series"], L["short"], L["standard"], L["standard"],
-                                     L["long"], L["unknown"], L["short"], L["unknown"], L["unknown"], L["unknown"]]
+                                     L["long"], L["unknown"], L["short"], L["unknown"], L["unknown"], L["unknown"],
+                                     L["standard"], L["long"]]
     grouped = spark.sql("SELECT classify_duration(type, duration) AS s, count(*) AS n FROM pairs "
                         "GROUP BY classify_duration(type, duration)").collect()
     assert sum(r.n for r in grouped) == len(pairs)
+
+
+def test_ratios_and_means_round_half_up_exactly(spark):
+    from reelhouse.plans.analyses import half_up_ratio, mean_minutes
+
+    rows = [(100, 2_000_001), (1, 200), (1, 8), (0, 3)]
+    df = spark.createDataFrame(rows, "a long, b long")
+    got = [str(r[0]) for r in df.select(half_up_ratio(F.col("a"), F.col("b"), 2)).collect()]
+    assert got == ["0.00", "0.01", "0.13", "0.00"]
+    means = spark.createDataFrame([("181", 2), ("1" + "0" * 30, 4), ("100", 3)], "t string, n long").select(
+        mean_minutes(F.col("t").cast("decimal(38,0)"), F.col("n"))).collect()
+    assert [r[0] for r in means] == [90.5, 2.5e29, 33.3]

@@ -26,6 +26,18 @@ def test_group_position_matches_row_number_with_hot_and_null_groups(spark):
     assert got == expected
 
 
+def test_longer_pieces_keep_candidates_near_the_matches(spark):
+    rng = random.Random(9)
+    syllables = ["ar", "du", "bel", "cor", "val", "dor", "ia", "mi"]
+    names = sorted({"".join(rng.choice(syllables) for _ in range(5)) + " " + "".join(rng.choice(syllables) for _ in range(4))
+                    for _ in range(1500)})
+    cells = spark.createDataFrame(list(enumerate(names)), "id int, name string")
+    bridge = substring_bridge(cells, "id", "name", cells.withColumnRenamed("id", "mid"), "mid", "name")
+    assert bridge.count() == len(names)
+    pieces = [{n[i:i + 16] for i in range(len(n) - 15)} for n in names]
+    assert sum(min(sum(p in other for other in pieces) for p in own) for own in pieces[:200] if own) <= 1.5 * 200
+
+
 def test_prefix_sums_of_values(spark):
     rows = [("f", i, i % 3) for i in range(1, 200)] + [("e", i, 1) for i in range(1, 50)]
     df = spark.createDataFrame(rows, "f string, n int, q int")
