@@ -14,8 +14,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 WILDCARD = "*"
+# Tasks over which the URLs of one host are dealt when a table by host is joined to them.
+SPREAD = 32
 
 
 def url_host(url: Column) -> Column:
@@ -42,8 +45,17 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return found
 
 
+def join_spread(urls: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join ``table``, which has one small row per key, to ``urls`` without gathering a busy host in one task.
+
+    ``urls`` has ``_salt``, a number below ``SPREAD`` that deals the URLs of one host evenly.
+    """
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
+    return urls.join(copies, [*keys, "_salt"], how)
+
+
 def path_templates(urls: DataFrame, least_share: float = 0.05) -> DataFrame:
-    """Add ``template`` to ``urls`` (host, path, ...): the path with its variable segments as wildcards.
+    """Add ``template`` to ``urls`` (host, path, _salt, ...): the path with its variable segments as wildcards.
 
     A segment stays as it is when at least ``least_share`` of its host's URLs, and more than one, have it at
     that depth. So a host keeps at most ``1 / least_share`` segments per depth.
@@ -58,7 +70,7 @@ def path_templates(urls: DataFrame, least_share: float = 0.05) -> DataFrame:
     template = F.array_join(F.transform("_segments", lambda s, i: F.when(
         (s == "") | F.array_contains(F.coalesce("_fixed", F.array().cast("array<string>")), F.concat_ws("/", i, s)), s)
         .otherwise(WILDCARD)), "/")
-    return split.join(fixed, "host", "left").withColumn("template", template).drop("_segments", "_fixed")
+    return join_spread(split, fixed, ["host"], "left").withColumn("template", template).drop("_segments", "_fixed")
 
 
 def template_purity(urls: DataFrame, strength: float = 5.0) -> DataFrame:
@@ -91,8 +103,11 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], most_blocked
     pages = pages.drop("host", "path", "rule", "template", "purity", "verdict")
     urls = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
     urls = urls.withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
-    urls = path_templates(urls.withColumn("blocked", F.col("_rule.verdict") == "block"))
-    judged = urls.join(template_purity(urls), ["host", "template"])
+    plain = [F.col(f"`{f.name}`") for f in pages.schema if isinstance(f.dataType, AtomicType)]
+    urls = urls.withColumns({"blocked": F.col("_rule.verdict") == "block",
+                             "_salt": F.pmod(F.xxhash64(*plain), F.lit(SPREAD).cast("long"))})
+    urls = path_templates(urls)
+    judged = join_spread(urls, template_purity(urls), ["host", "template"])
     learned = F.when(F.col("purity") > most_blocked, "block").otherwise("allow")
     return judged.select(*pages.columns, "host", "path", "_rule.rule", "template", "purity",
                          F.coalesce("_rule.verdict", learned).alias("verdict"))
