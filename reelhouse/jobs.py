@@ -166,6 +166,22 @@ def country_growth_by_year(spark, data_dir):
     return T.country_growth_by_year(_star(spark, data_dir))
 
 
+def director_genre_profile(spark, data_dir):
+    return T.director_genre_profile(_star(spark, data_dir))
+
+
+def coproduction_partners(spark, data_dir):
+    return T.coproduction_partners(_star(spark, data_dir))
+
+
+def audience_groups(spark, data_dir):
+    return A.audience_groups(_star(spark, data_dir))
+
+
+def additions_by_quarter_weekday(spark, data_dir):
+    return A.additions_by_quarter_weekday(_star(spark, data_dir))
+
+
 # -- staging, cleansing and the stage star ---------------------------------------------
 
 def classify_duration(spark, data_dir):

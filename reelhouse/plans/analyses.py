@@ -24,6 +24,14 @@ DEFAULT_COPRODUCTION_COUNTRY = "Ardu"
 # Priority tiers of a duration segment by its number of titles.
 PRIORITY_LABELS = {"high": "Prioridad Alta en Servidores", "medium": "Prioridad Media", "low": "Prioridad Baja"}
 
+# Audience groups and the rating codes that belong to them; other ratings form a group of their own.
+AUDIENCE_GROUPS = {
+    "Core Adulto": ("TV-MA", "R", "NC-17"),
+    "Core Juvenil/Familiar": ("TV-14", "PG-13", "TV-PG", "PG"),
+    "Core Infantil": ("TV-Y", "TV-Y7", "G", "TV-G"),
+}
+OTHER_AUDIENCE = "Desconocido"
+
 
 def derived(star: Star) -> dict:
     """Per-star store of derived tables (kept on the star object itself)."""
@@ -260,6 +268,15 @@ def monthly_seasonality_by_year(star: Star) -> DataFrame:
         "year_added", "month_added", "month_name", "titles", "rank_in_year").orderBy("year_added", "month_added")
 
 
+def additions_by_quarter_weekday(star: Star) -> DataFrame:
+    """Titles added per quarter and weekday, all years together; undated facts drop out."""
+    per_date = star.fact_catalog.filter(F.col("date_id").isNotNull()).groupBy("date_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    return (per_date.join(star.dim_date.select("date_id", "quarter", "weekday_name"), "date_id")
+            .groupBy("quarter", "weekday_name").agg(F.sum("n").cast("long").alias("titles"))
+            .orderBy("quarter", F.desc("titles"), "weekday_name"))
+
+
 def top_directors(star: Star, k: int = 10) -> DataFrame:
     members = member_names(star.dim_director, "director_name", exclude_unknown=True, drop_blank=False)
     counts = member_counts(star, star.dim_director, "director_id", "director_name", members)
@@ -302,6 +319,17 @@ def rating_breakdown(star: Star) -> DataFrame:
     ).select("rating", "movies", "series", "titles").orderBy(F.desc("titles"), "rating")
 
 
+def audience_groups(star: Star, groups: dict[str, tuple[str, ...]] | None = None,
+                    other: str = OTHER_AUDIENCE) -> DataFrame:
+    """Movies, series and all titles per audience group; ratings compare whole, ignoring case and accents."""
+    audience = F.lit(other)
+    for label, ratings in (groups or AUDIENCE_GROUPS).items():
+        audience = F.when(F.col("_rk").isin([fold_literal(r) for r in ratings]), label).otherwise(audience)
+    return enriched_facts(star).groupBy(audience.alias("audience")).agg(
+        F.sum("_movie").cast("long").alias("movies"), F.sum("_series").cast("long").alias("series"),
+        F.count(F.lit(1)).cast("long").alias("titles")).orderBy(F.desc("titles"), "audience")
+
+
 def type_distribution(star: Star) -> DataFrame:
     """Content rows per type as a percentage of published facts (2 decimals, half up)."""
     facts = star.fact_catalog.agg(F.count(F.lit(1)).alias("n")).scalar()

@@ -295,6 +295,29 @@ LEFT JOIN (SELECT year(f.date_added)::INT AS y, t.tk, count(*)::BIGINT AS titles
   ON p.tk = y.tk AND p.y = y.y - 1
 JOIN {_spelling('country', _CT)} s ON s.tk = y.tk"""
 
+DIRECTOR_GENRE_PROFILE_SQL = PUBLISHED + f"""
+SELECT ds.spelling AS director, gs.spelling AS category, count(*)::BIGINT AS titles
+FROM facts f JOIN {_DT} d ON f.director = d.cell JOIN {_GT} g ON f.category = g.cell
+JOIN {_spelling('director', _DT)} ds ON ds.tk = d.tk JOIN {_spelling('category', _GT)} gs ON gs.tk = g.tk
+WHERE d.tk <> 'unknown' GROUP BY d.tk, g.tk, ds.spelling, gs.spelling"""
+
+COPRODUCTION_PARTNERS_SQL = PUBLISHED + f"""
+SELECT a.spelling AS country, b.spelling AS partner, count(*)::BIGINT AS titles
+FROM facts f JOIN {_CT} x ON f.country = x.cell JOIN {_CT} y ON f.country = y.cell
+JOIN {_spelling('country', _CT)} a ON a.tk = x.tk JOIN {_spelling('country', _CT)} b ON b.tk = y.tk
+WHERE x.tk <> 'unknown' AND y.tk <> 'unknown' AND x.tk <> y.tk AND a.spelling < b.spelling
+GROUP BY x.tk, y.tk, a.spelling, b.spelling"""
+
+AUDIENCE_GROUPS_SQL = PUBLISHED + f"""
+SELECT CASE WHEN {_fold('rating')} IN ('tv-ma', 'r', 'nc-17') THEN 'Core Adulto'
+    WHEN {_fold('rating')} IN ('tv-14', 'pg-13', 'tv-pg', 'pg') THEN 'Core Juvenil/Familiar'
+    WHEN {_fold('rating')} IN ('tv-y', 'tv-y7', 'g', 'tv-g') THEN 'Core Infantil' ELSE 'Desconocido' END AS audience,
+  sum(movie)::BIGINT AS movies, sum(series)::BIGINT AS series, count(*)::BIGINT AS titles FROM facts GROUP BY 1"""
+
+ADDITIONS_BY_QUARTER_WEEKDAY_SQL = PUBLISHED + """
+SELECT quarter(date_added)::INT AS quarter, dayname(date_added) AS weekday_name, count(*)::BIGINT AS titles
+FROM facts WHERE date_added IS NOT NULL GROUP BY 1, 2"""
+
 RELEASE_TO_ADDITION_LAG_SQL = PUBLISHED + """
 SELECT (year(date_added) - release_year)::INT AS lag_years, sum(movie)::BIGINT AS movies,
   sum(series)::BIGINT AS series, count(*)::BIGINT AS titles FROM facts WHERE date_added IS NOT NULL GROUP BY 1"""
@@ -431,6 +454,10 @@ def statements() -> dict[str, str]:
         "release_to_addition_lag": RELEASE_TO_ADDITION_LAG_SQL,
         "genre_trend_by_year": GENRE_TREND_BY_YEAR_SQL,
         "country_growth_by_year": COUNTRY_GROWTH_BY_YEAR_SQL,
+        "director_genre_profile": DIRECTOR_GENRE_PROFILE_SQL,
+        "coproduction_partners": COPRODUCTION_PARTNERS_SQL,
+        "audience_groups": AUDIENCE_GROUPS_SQL,
+        "additions_by_quarter_weekday": ADDITIONS_BY_QUARTER_WEEKDAY_SQL,
         "catalog_full": CATALOG_FULL_SQL,
         "view_preview": VIEW_PREVIEW_SQL,
         "dim_director": DIM_DIRECTOR_SQL,

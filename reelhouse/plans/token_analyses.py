@@ -118,14 +118,43 @@ def top_genres_by_country_token(star: Star, countries: tuple[str, ...] = DEFAULT
     return top_n_per_group(named, ["country"], [F.desc("titles"), F.asc("category")], k)
 
 
+def _listed_with_genres(star: Star, dim: str) -> DataFrame:
+    """(``dim``, category, titles): facts that list both a value of ``dim`` (not Unknown) and a genre."""
+    _, id_col, _ = _DIMS[dim]
+    pairs = (star.fact_catalog.filter(F.col(id_col).isNotNull() & F.col("category_id").isNotNull())
+             .groupBy(id_col, "category_id").agg(F.count(F.lit(1)).alias("n")))
+    values = cell_tokens(star, dim, exclude_unknown=True).select(id_col, F.col("token_key").alias("_vk"))
+    genres = cell_tokens(star, "category").select("category_id", F.col("token_key").alias("_gk"))
+    summed = pairs.join(values, id_col).join(genres, "category_id").groupBy("_vk", "_gk").agg(
+        F.sum("n").cast("long").alias("titles"))
+    value_names = token_spelling(star, dim).select(F.col("token_key").alias("_vk"), F.col("spelling").alias(dim))
+    genre_names = token_spelling(star, "category").select(
+        F.col("token_key").alias("_gk"), F.col("spelling").alias("category"))
+    return summed.join(value_names, "_vk").join(genre_names, "_gk").select(dim, "category", "titles")
+
+
 def country_genre_matrix(star: Star) -> DataFrame:
-    ctokens = cell_tokens(star, "country", exclude_unknown=True).select("country_id", F.col("token_key").alias("_ck"))
-    gtokens = cell_tokens(star, "category").select("category_id", F.col("token_key").alias("_gk"))
-    pairs = _pair_counts(star).join(ctokens, "country_id").join(gtokens, "category_id")
-    summed = pairs.groupBy("_ck", "_gk").agg(F.sum("n").cast("long").alias("titles"))
-    cs = token_spelling(star, "country").select(F.col("token_key").alias("_ck"), F.col("spelling").alias("country"))
-    gs = token_spelling(star, "category").select(F.col("token_key").alias("_gk"), F.col("spelling").alias("category"))
-    return summed.join(cs, "_ck").join(gs, "_gk").select("country", "category", "titles")
+    return _listed_with_genres(star, "country")
+
+
+def director_genre_profile(star: Star) -> DataFrame:
+    return _listed_with_genres(star, "director")
+
+
+def coproduction_partners(star: Star) -> DataFrame:
+    """Titles per unordered pair of countries that a cell lists together.
+
+    Pairs are formed within a cell, whose length the star limits, and facts are counted per cell first.
+    """
+    per_cell = (star.fact_catalog.filter(F.col("country_id").isNotNull())
+                .groupBy("country_id").agg(F.count(F.lit(1)).alias("n")))
+    listed = cell_tokens(star, "country", exclude_unknown=True).select("country_id", F.col("token_key").alias("_a"))
+    pairs = listed.join(listed.withColumnRenamed("_a", "_b"), "country_id").filter(F.col("_a") < F.col("_b"))
+    summed = per_cell.join(pairs, "country_id").groupBy("_a", "_b").agg(F.sum("n").cast("long").alias("titles"))
+    names = token_spelling(star, "country").select("token_key", "spelling")
+    named = summed.join(names.toDF("_a", "_name_a"), "_a").join(names.toDF("_b", "_name_b"), "_b")
+    return named.select(F.least("_name_a", "_name_b").alias("country"), F.greatest("_name_a", "_name_b").alias("partner"),
+                        "titles").orderBy(F.desc("titles"), "country", "partner")
 
 
 def runtime_by_country(star: Star) -> DataFrame:
