@@ -144,11 +144,17 @@ def intersections(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray
     return flat.reshape(shape)
 
 
-def _least_linked(linked: np.ndarray) -> np.ndarray:
-    """For each set the smallest number of a set it is connected to, through others too."""
-    root = np.arange(len(linked))
+def _least_linked(linked: np.ndarray, rows: slice, columns: slice) -> np.ndarray:
+    """For each set the smallest number of a set it is connected to, through others too.
+
+    ``rows`` and ``columns`` are the numbers of the sets that the two sides of ``linked`` stand for.
+    """
+    root = np.arange(max(rows.stop, columns.stop))
     while True:
-        best = np.minimum(root, np.where(linked, root, len(linked)).min(axis=1, initial=len(linked)))
+        best = root.copy()
+        for side, other, links in ((rows, columns, linked), (columns, rows, linked.T)):
+            nearest = np.where(links, best[other], len(root)).min(axis=1, initial=len(root))
+            best[side] = np.minimum(best[side], nearest)
         best = best[best]
         if (best == root).all():
             return root
@@ -164,15 +170,14 @@ def _verify(group: list[tuple], x: int, y: int, similarity: float) -> list[tuple
     sizes = [np.array([len(g[3]) for g in side], dtype=float) for side in sides]
     linked = shared * (1 + similarity) >= similarity * (sizes[0][:, None] + sizes[1]) - 1e-3
     weights = [np.array([g[1] for g in side], dtype=np.int64) for side in sides]
+    first = slice(0, len(sides[0]))
     if x == y:
         np.fill_diagonal(linked, False)
-        root = _least_linked(linked)
-        return [(g[0], int(n), sides[0][r][0]) for g, n, r in zip(sides[0], linked @ weights[0], root)]
-    found = []
-    for side, other, weight, links in ((sides[0], sides[1], weights[1], linked), (sides[1], sides[0], weights[0], linked.T)):
-        found += [(g[0], int(n), other[j][0] if n else g[0])
-                  for g, n, j in zip(side, links @ weight, links.argmax(axis=1))]
-    return found
+        members, second, counts = sides[0], first, linked @ weights[0]
+    else:
+        members, second = sides[0] + sides[1], slice(len(sides[0]), len(sides[0]) + len(sides[1]))
+        counts = np.concatenate([linked @ weights[1], linked.T @ weights[0]])
+    return [(g[0], int(n), members[r][0]) for g, n, r in zip(members, counts, _least_linked(linked, first, second))]
 
 
 def verified_links(members: DataFrame, n: int, similarity: float) -> DataFrame:

@@ -100,6 +100,18 @@ def test_similar_documents_match_all_pairs(spark, monkeypatch):
     assert jaccard.similar_documents(table(spark, [])).count() == 0
 
 
+def test_every_link_between_two_blocks_connects():
+    def grams_of(*ranges):
+        return np.concatenate([np.arange(a, b, dtype=np.uint64) for a, b in ranges])
+
+    # 1 and 2 are in one block, 3 and 4 in the other; the links 1-4, 2-3 and 2-4 make them one chain.
+    sets = {1: grams_of((0, 100)), 4: grams_of((10, 110)), 2: grams_of((20, 120)), 3: grams_of((30, 130))}
+    group = [(i, 1, int(i > 2), sets[i]) for i in sorted(sets)]
+    found = jaccard._verify(group, 0, 1, 0.8)
+    assert {i: links for i, links, _ in found} == {1: 1, 2: 2, 3: 1, 4: 2}
+    assert {other for _, _, other in found} == {1}
+
+
 def test_banding_reaches_the_recall():
     for similarity, recall in ((0.8, 0.999), (0.5, 0.9)):
         bands, rows = jaccard.banding(similarity, recall)
