@@ -4,7 +4,9 @@ Each rule rejects documents whose signal lies above a cutoff. Cutoffs are chosen
 documents labelled as good: per stratum, a cutoff is allowed only when an exact
 binomial bound shows that it rejects at most a given share of good documents. All
 cutoffs that are tried share one error budget, so the guarantee holds for the chosen
-ones together. A stratum with too few labels to prove anything rejects nothing.
+ones together. A stratum has either a cutoff per rule, each proven for its part of the
+share, or one cutoff for all rules together, proven for the whole share, which takes
+about a fifth of the labels. A stratum with too few labels to prove anything rejects nothing.
 """
 
 from __future__ import annotations
@@ -19,12 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelhouse.llm.common import WORD
+from reelhouse.llm.common import WORD, staged
 
 _WORD = re.compile(WORD)
 _SYMBOLS = re.compile(r"[#*$%&|<>]")
 SHINGLE = 5
 STEPS = 100  # cutoffs tried per rule: 0.01, 0.02, ... 1
+GOOD_COSTS = 10  # bad documents that must go for each good one that goes
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper_words")
 
@@ -72,6 +75,13 @@ RULES = {
     "repeated lines": lambda: F.col("n_dup_lines") / (F.col("n_dup_lines") + 5),
     "capitals": lambda: F.col("n_upper_words") / F.greatest("n_words", F.lit(1)),
 }
+TOGETHER = "all rules"  # its signal is the highest of the rules' signals
+
+
+def signal_steps() -> dict[str, Column]:
+    """Per rule, and for ``TOGETHER``, the lowest cutoff step that keeps a document."""
+    steps = {name: F.ceil(rule() * STEPS).cast("int") for name, rule in RULES.items()}
+    return {**steps, TOGETHER: F.greatest(*steps.values())}
 
 
 def base_failed() -> Column:
@@ -101,24 +111,27 @@ def upper_bound(failures: int, trials: int, error: float) -> float:
 
 def select_cutoffs(good: dict[tuple[str, str], list[int]], bad: dict[tuple[str, str], list[int]],
                    most_rejected: float, error: float) -> dict[tuple[str, str], int]:
-    """The cutoff step per (stratum, rule); ``STEPS`` rejects nothing.
+    """The cutoff step per (stratum, rule), ``TOGETHER`` included; ``STEPS`` rejects nothing.
 
     ``good[stratum, rule][s]`` counts the documents labelled good whose signal is above
-    ``s / STEPS``, and its last entry all of them; ``bad`` likewise. The rejected share is
-    split evenly among the rules, the error evenly among strata and rules. Within one of
+    ``s / STEPS``, and its last entry all of them; ``bad`` likewise. ``TOGETHER`` may reject the
+    whole share; the single rules split it evenly, as they are used side by side. The error is
+    split evenly among strata, then in halves between ``TOGETHER`` and the single rules. Within one of
     these, cutoffs are tested from the highest down until one fails, which spends its
     error only once. Of the proven cutoffs the one that pays most is taken: bad documents
-    rejected less ten times the good ones. Ties go to the higher cutoff.
+    rejected less ``GOOD_COSTS`` times the good ones. Ties go to the higher cutoff.
     """
-    found, share = {}, most_rejected / len(RULES)
+    found, strata = {}, len({stratum for stratum, _ in good})
     for key, counts in good.items():
+        parts = 1 if key[1] == TOGETHER else len(RULES)
+        share, risk = most_rejected / parts, error / (2 * strata * parts)
         *rejected, trials = counts
         caught = bad.get(key, [0] * len(counts))
         best, found[key] = 0, STEPS
         for step in range(STEPS - 1, -1, -1):
-            if rejected[step] > share * trials or upper_bound(rejected[step], trials, error / len(good)) > share:
+            if rejected[step] > share * trials or upper_bound(rejected[step], trials, risk) > share:
                 break
-            if (gain := caught[step] - 10 * rejected[step]) > best:
+            if (gain := caught[step] - GOOD_COSTS * rejected[step]) > best:
                 best, found[key] = gain, step
     return found
 
@@ -136,19 +149,29 @@ def apply_rules(docs: DataFrame, labels: DataFrame, stratum: Column, most_reject
         "_stratum": F.coalesce(stratum.cast("string"), F.lit("")), "base_failed": base_failed()})
     known = (labels.filter("doc_id is not null and quality is not null").groupBy("doc_id")
              .agg(F.min("quality").alias("_label"), F.max("quality").alias("_other")).filter("_label = _other"))
-    labelled = docs.filter(~F.col("base_failed")).join(known, "doc_id")
-    steps = F.explode(F.array(*[F.struct(F.lit(name).alias("rule"), F.ceil(rule() * STEPS).cast("int").alias("step"))
-                                for name, rule in RULES.items()]))
-    seen = labelled.select("_stratum", "_label", steps.alias("s")).groupBy("_stratum", "_label", "s.rule", "s.step").count()
+    labelled = staged(docs.filter(~F.col("base_failed")).join(known, "doc_id").select(
+        "_stratum", "_label", F.array(*signal_steps().values()).alias("_steps")))
+    rules = [*RULES, TOGETHER]
+    seen = labelled.select("_stratum", "_label", F.posexplode("_steps").alias("rule", "step")).groupBy(
+        "_stratum", "_label", "rule", "step").count()
     above: tuple[dict, dict] = ({}, {})  # of bad and of good documents
     for name, label, rule, step, n in seen.collect():
-        counts = above[label == 1].setdefault((name, rule), [0] * (STEPS + 2))
+        counts = above[label == 1].setdefault((name, rules[rule]), [0] * (STEPS + 2))
         counts[STEPS + 1] += n
         for s in range(step):
             counts[s] += n
-    cutoffs = select_cutoffs(above[1], above[0], most_rejected, error)
-    rejected = F.lit(False)
-    for (name, rule), step in cutoffs.items():
-        if step < STEPS:
-            rejected = rejected | ((F.col("_stratum") == name) & (F.ceil(RULES[rule]() * STEPS) > step))
-    return docs.withColumn("kept", ~F.col("base_failed") & ~rejected).drop("_stratum")
+    cutoffs = {key: step for key, step in select_cutoffs(above[1], above[0], most_rejected, error).items() if step < STEPS}
+
+    def rejected(steps: dict[str, Column], used: dict[tuple[str, str], int]) -> Column:
+        found = F.lit(False)
+        for (name, rule), step in used.items():
+            found = found | ((F.col("_stratum") == name) & (steps[rule] > step))
+        return found
+
+    if cutoffs:
+        steps = {rule: F.col("_steps")[i] for i, rule in enumerate(rules)}
+        pays = [F.sum(F.when(rejected(steps, {k: v for k, v in cutoffs.items() if (k[1] == TOGETHER) == together}),
+                             F.when(F.col("_label") == 1, -GOOD_COSTS).otherwise(1)).otherwise(0)) for together in (False, True)]
+        joint = {name: together > single for name, single, together in labelled.groupBy("_stratum").agg(*pays).collect()}
+        cutoffs = {k: v for k, v in cutoffs.items() if (k[1] == TOGETHER) == joint[k[0]]}
+    return docs.withColumn("kept", ~F.col("base_failed") & ~rejected(signal_steps(), cutoffs)).drop("_stratum")

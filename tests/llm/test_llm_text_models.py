@@ -69,6 +69,20 @@ def test_cutoffs_reject_junk_only_where_labels_prove_them(spark):
     assert quality.apply_rules(counted, marks.limit(0), F.col("lang")).filter("kept").count() == len(rows)
 
 
+def test_few_labels_prove_one_cutoff_and_many_one_per_rule(spark):
+    rng = random.Random(8)
+
+    def text(mark, capitals):  # made-up words; some good texts of the large group are mostly in capitals
+        words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(30)]
+        return " ".join((w.upper() if i < capitals else w) + mark for i, w in enumerate(words))
+
+    rows = [(i, text("#" * (i % 5 == 0), 20 * (i >= 500 and i % 10 == 1)), "few" if i < 500 else "many") for i in range(3000)]
+    counted = quality.with_counts(spark.createDataFrame(rows, "doc_id long, text string, lang string")).cache()
+    marks = spark.createDataFrame([(i, int(i % 5 != 0)) for i in range(3000)], "doc_id long, quality int")
+    kept = {r.doc_id for r in quality.apply_rules(counted, marks, F.col("lang")).filter("kept").collect()}
+    assert kept == {i for i in range(3000) if i % 5}
+
+
 def invented(rng, letters, n):
     return " ".join("".join(rng.choice(letters) for _ in range(rng.randint(2, 7))) for _ in range(n))
 
