@@ -1,8 +1,9 @@
-"""Removing passages that repeat across documents, by windows of three lines.
+"""Removing passages that repeat across documents, by windows of lines.
 
-Every three consecutive lines form a window, overlapping with the next. A window
+Every three consecutive lines form a window, overlapping with the next, and so do one
+or two lines with more than 50 words, as a line can be a whole paragraph. A window
 that occurred before, in an earlier document or earlier in the same one, marks its
-three lines; marks merge where windows overlap, and the marked lines are removed.
+lines; marks merge where windows overlap, and the marked lines are removed.
 The first occurrence of a passage always stays.
 """
 
@@ -11,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.common import SPACE, row_key, staged
+from reelhouse.llm.common import SPACE, WORD, row_key, staged
 
 WINDOW = 3
+LONG = 50  # with more words, fewer lines are a window too
 
 
 def _place(doc_id: Column, position: Column) -> Column:
@@ -23,21 +25,24 @@ def _place(doc_id: Column, position: Column) -> Column:
 
 
 def line_windows(docs: DataFrame) -> DataFrame:
-    """(doc_id, row, position, first, second): each window of ``docs`` with its 128-bit hash.
+    """(doc_id, row, position, lines, first, second): each window of ``docs`` with its 128-bit hash.
 
     Lines compare without the white space around them. Windows without any word are left out.
     """
-    lines = F.transform(F.split("text", "\n"), lambda x: F.xxhash64(F.regexp_replace(x, f"^{SPACE}+|{SPACE}+$", "")))
-    hashed = docs.select("doc_id", row_key(F.col("doc_id"), F.col("text")).alias("row"), lines.alias("h")).filter(
-        F.size("h") >= WINDOW)
-    rest = [F.slice("h", k + 1, F.size("h")) for k in range(1, WINDOW)]
-    triples = F.slice(F.arrays_zip(F.col("h").alias("a"), rest[0].alias("b"), rest[1].alias("c")), F.lit(1),
-                      F.size("h") - (WINDOW - 1))
-    blank = F.xxhash64(F.lit(""))
+    lines = F.transform(F.split("text", "\n"), lambda x: F.struct(
+        F.xxhash64(F.regexp_replace(x, f"^{SPACE}+|{SPACE}+$", "")).alias("h"), F.regexp_count(x, F.lit(WORD)).alias("words")))
+    hashed = docs.select("doc_id", row_key(F.col("doc_id"), F.col("text")).alias("row"), lines.alias("l"))
+    rest = [F.slice("l", k + 1, F.size("l")) for k in range(1, WINDOW)]
+    triples = F.arrays_zip(F.col("l").alias("a"), rest[0].alias("b"), rest[1].alias("c"))  # NULL after the last line
     each = hashed.select("doc_id", "row", F.posexplode(triples).alias("position", "w"))
-    a, b, c = (F.col("w")[n] for n in ("a", "b", "c"))
-    return each.filter((a != blank) | (b != blank) | (c != blank)).select(
-        "doc_id", "row", "position", F.xxhash64(a, b, c).alias("first"), F.xxhash64(c, a, b, F.lit(1)).alias("second"))
+    windows = []
+    for n in range(1, WINDOW + 1):
+        held = [F.col("w")[name] for name in ("a", "b", "c")[:n]]
+        hashes, words = [x["h"] for x in held], sum((x["words"] for x in held), F.lit(0))
+        windows.append(F.when(words > (0 if n == WINDOW else LONG), F.struct(
+            F.lit(n).alias("lines"), F.xxhash64(*hashes).alias("first"), F.xxhash64(*hashes[::-1], F.lit(n)).alias("second"))))
+    return each.select("doc_id", "row", "position", F.explode(F.array_compact(F.array(*windows))).alias("window")).select(
+        "doc_id", "row", "position", "window.*")
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -45,17 +50,16 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Adds removed_lines (int), replacing a column of that name; all other columns stay.
     Occurrences are ordered by doc_id (NULL last) and line. Rows that repeat both doc_id
-    and text count as one document and stay alike. A NULL text stays NULL; texts of fewer than three
-    lines have no window and stay as they are; a text whose lines all go becomes empty.
+    and text count as one document and stay alike. A NULL text stays NULL; a text whose lines all go becomes empty.
     """
     docs = docs.drop("removed_lines")
     windows = staged(line_windows(docs).withColumn("place", _place(F.col("doc_id"), F.col("position"))).drop("doc_id"))
     repeated = (windows.groupBy("first", "second").agg(F.min("place").alias("start"), F.max("place").alias("end"))
                 .filter("end > start").drop("end"))
     later = windows.join(repeated, ["first", "second"]).filter("place > start")
-    marked = later.groupBy(F.col("row").alias("_row")).agg(F.collect_set("position").alias("_starts"))
+    marked = later.groupBy(F.col("row").alias("_row")).agg(F.collect_set(F.struct("position", "lines")).alias("_windows"))
     covered = marked.select("_row", F.array_distinct(F.flatten(F.transform(
-        "_starts", lambda p: F.array(*[p + k for k in range(WINDOW)])))).alias("_covered"))
+        "_windows", lambda w: F.sequence(w["position"], w["position"] + w["lines"] - 1)))).alias("_covered"))
 
     split = docs.withColumns({"_row": row_key(F.col("doc_id"), F.col("text")), "_lines": F.split("text", "\n")}).drop("text")
     found = split.join(covered.hint("merge"), "_row", "left")  # moves the texts once, at every size

@@ -54,6 +54,17 @@ def test_repeated_passages_go_but_their_first_stays(spark):
     assert line_dedup.remove_repeated_lines(table(spark, [])).count() == 0
 
 
+def test_long_passages_of_one_or_two_lines_go(spark):
+    def line(name, n):
+        return " ".join(f"{name}{i}" for i in range(n))
+
+    long, pair, short = line("a", 51), f"{line('b', 26)}\n{line('c', 25)}", line("d", 50)
+    rows = [(1, f"one\n{long}\ntwo\n{pair}\nthree\n{short}"), (2, f"four\n{long}\nfive"), (3, f" {long}"), (4, f"six\n{pair}\nseven"),
+            (5, f"eight\n{short}\nnine"), (6, pair)]
+    got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.remove_repeated_lines(table(spark, rows)).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("four\nfive", 1), 3: ("", 1), 4: ("six\nseven", 2), 5: (rows[4][1], 0), 6: ("", 2)}
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
