@@ -18,10 +18,15 @@ WINDOW = 3
 LONG = 50  # with more words, fewer lines are a window too
 
 
-def _place(doc_id: Column, position: Column) -> Column:
-    """Order of occurrences: doc_id (NULL last), then position, as one number for hash aggregation."""
-    last = F.coalesce(doc_id.cast("decimal(20,0)"), F.lit("9223372036854775808").cast("decimal(20,0)"))
-    return (last * F.lit(4294967296).cast("decimal(10,0)") + position.cast("decimal(10,0)")).cast("decimal(38,0)")
+def _place(doc_id: Column, position: Column, row: Column) -> Column:
+    """Order of occurrences: doc_id (NULL last, by row key), position, row key, as one number for hash aggregation.
+
+    Of the last row key 30 bits count, so texts that share a doc_id hardly ever tie.
+    """
+    last = F.coalesce(doc_id.cast("decimal(20,0)"), (F.lit("9223372036854775808").cast("decimal(19,0)") +
+                                                     F.shiftrightunsigned(row, 1).cast("decimal(19,0)")).cast("decimal(20,0)"))
+    within = position.cast("long") * F.lit(1 << 30) + row.bitwiseAND(F.lit((1 << 30) - 1))
+    return (last * F.lit(1 << 62).cast("decimal(19,0)") + within.cast("decimal(19,0)")).cast("decimal(38,0)")
 
 
 def line_windows(docs: DataFrame) -> DataFrame:
@@ -53,7 +58,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     and text count as one document and stay alike. A NULL text stays NULL; a text whose lines all go becomes empty.
     """
     docs = docs.drop("removed_lines")
-    windows = staged(line_windows(docs).withColumn("place", _place(F.col("doc_id"), F.col("position"))).drop("doc_id"))
+    windows = staged(line_windows(docs).withColumn("place", _place(F.col("doc_id"), F.col("position"), F.col("row"))).drop("doc_id"))
     repeated = (windows.groupBy("first", "second").agg(F.min("place").alias("start"), F.max("place").alias("end"))
                 .filter("end > start").drop("end"))
     later = windows.join(repeated, ["first", "second"]).filter("place > start")

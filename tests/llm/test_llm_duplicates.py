@@ -65,6 +65,13 @@ def test_long_passages_of_one_or_two_lines_go(spark):
     assert got == {1: (rows[0][1], 0), 2: ("four\nfive", 1), 3: ("", 1), 4: ("six\nseven", 2), 5: (rows[4][1], 0), 6: ("", 2)}
 
 
+def test_one_of_different_texts_without_an_own_doc_id_keeps_the_passage(spark):
+    rows = [(doc_id, f"{name}1\n{name}2\n{name}3\n{end}") for doc_id, name in ((None, "a"), (7, "b"), (2 ** 63 - 1, "c"), (-2 ** 63, "d"))
+            for end in "xyz"]
+    got = line_dedup.remove_repeated_lines(table(spark, rows)).collect()
+    assert Counter((r.doc_id, r.removed_lines) for r in got) == {(i, n): 1 + (n > 0) for i in {r[0] for r in rows} for n in (0, 3)}
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
