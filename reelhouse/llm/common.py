@@ -31,6 +31,21 @@ def staged(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def set_aside(df: DataFrame, *names: str) -> DataFrame:
+    """Rename columns of ``df`` that are called like one of ``names``, so that an operator can add these.
+
+    A column ``x`` becomes ``x_1``, or the next number that is free.
+    """
+    taken = {c.lower() for c in (*df.columns, *names)}
+    renamed = {}
+    for column in df.columns:
+        if column.lower() in {n.lower() for n in names}:
+            number = next(i for i in range(1, len(taken) + 2) if f"{column}_{i}".lower() not in taken)
+            renamed[column] = f"{column}_{number}"
+            taken.add(renamed[column].lower())
+    return df.withColumnsRenamed(renamed)
+
+
 def row_key(doc_id: Column, text: Column) -> Column:
     """A 64-bit key of (doc_id, text); rows equal in both share it, NULLs have keys too."""
     return F.xxhash64(F.coalesce(doc_id.cast("string"), F.lit("\u0000")), F.coalesce(text, F.lit("")))

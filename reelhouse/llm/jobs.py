@@ -1,11 +1,25 @@
-"""Corpus jobs as functions of (spark, data_dir) over the tables ``documents``, ``labels`` and ``pages``."""
+"""Corpus jobs as functions of (spark, data_dir) over the tables ``documents``, ``labels``, ``pages`` and ``benchmark``."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import exact_dedup, jaccard, language, line_dedup, packing, pieces, quality, sharding, toxicity, urls
+from reelhouse.llm import (
+    byte_pairs,
+    exact_dedup,
+    jaccard,
+    language,
+    lexical_search,
+    line_dedup,
+    merkle,
+    packing,
+    pieces,
+    quality,
+    sharding,
+    toxicity,
+    urls,
+)
 from reelhouse.llm.common import staged, tokenizer_file
 from reelhouse.llm.samples import labelled_sample
 from reelhouse.sources.tables import read_table
@@ -115,3 +129,33 @@ def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies and its number of links: five-word n-grams, similarity 0.8 or more."""
     return jaccard.similar_documents(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc_id", "class_id", "class_size", "links")
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's byte-level BPE ids and of the text decoded from them."""
+    docs, vocabulary = read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_file("byte_bpe_50k.json")
+    encoded = byte_pairs.encode_texts(docs, vocabulary).withColumns({
+        "n_tokens": (F.octet_length("ids") / 4).cast("long"), "ids_sha256": F.sha2("ids", 256)})
+    return byte_pairs.decode_ids(encoded, vocabulary).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle digests and proofs of all documents, and an audit that must find every document altered on purpose.
+
+    A fifth of the documents, by their doc_id, get their text lower-cased (A-Z only) before they are verified.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    altered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaves = docs.select("doc_id", "source", merkle.digest(*fields, F.col("text")).alias("leaf"), merkle.digest(
+        *fields, F.when(_remainder(5) == 0, altered).otherwise(F.col("text"))).alias("found"))
+    proven = merkle.with_proofs(leaves, "leaf", "source", "doc_id")
+    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"),
+                         merkle.folded_root(F.col("found"), F.col("proof")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best, by the terms they share."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
