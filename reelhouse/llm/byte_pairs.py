@@ -2,12 +2,11 @@
 
 A text is cut into chunks, each a run of white space with the other characters after it.
 The vocabulary's own split never joins a character to white space that follows, so
-the ids of a text are the ids of its chunks in order, and each distinct chunk is worked out
-once per task. A chunk's words are merged on a contiguous rank array: the boundaries
-of a word's parts stand in one list and the rank of joining each part with the next in
-another. The smallest rank is looked up by scanning, its boundary is deleted and the two
-ranks beside it are refreshed, until no neighbours can be joined. Scanning suits the short
-words that texts are made of; longer ones take the same steps from a heap.
+the ids of a text are the ids of its chunks in order, and each distinct word is merged
+once per task. Merging keeps contiguous arrays: one holds the parts between a word's boundaries, the
+other the rank of joining each part with the next. The smallest rank is found by scanning, its
+boundary is deleted and the two ranks beside it are refreshed, until no neighbours can be joined. Scanning
+suits the short words that texts are made of, many of which take each step together; longer ones take the same steps from a heap.
 """
 
 from __future__ import annotations
@@ -16,8 +15,10 @@ import heapq
 import json
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -27,137 +28,176 @@ from reelhouse.llm.common import set_aside
 from reelhouse.llm.tokens import _byte_of_character as byte_of_character
 
 _CHUNK = regex.compile(r"\p{White_Space}*\P{White_Space}+|\p{White_Space}+")
+_SPACES = regex.compile(r"\p{White_Space} ")
 # The vocabulary's split for ASCII text, where it needs no Unicode tables.
 _ASCII_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
-NEVER = 1 << 31  # the rank of parts that don't join
-
-
-def merge_short(word: str, ranks: dict[tuple[str, str], int]) -> list[str]:
-    """The parts of ``word`` after all joins, lowest rank first and leftmost among equals, by scanning."""
-    size, rank = len(word), ranks.get
-    bounds = list(range(size + 1))
-    costs = [rank(pair, NEVER) for pair in zip(word, word[1:])]
-    costs.append(NEVER)
-    while (least := min(costs)) < NEVER:
-        at = costs.index(least)
-        del bounds[at + 1]
-        del costs[at]
-        start, end = bounds[at], bounds[at + 1]
-        part = word[start:end]
-        if at:
-            costs[at - 1] = rank((word[bounds[at - 1]:start], part), NEVER)
-        if end < size:
-            costs[at] = rank((part, word[end:bounds[at + 2]]), NEVER)
-    return [word[a:b] for a, b in zip(bounds, bounds[1:])]
-
-
-def merge_long(word: str, ranks: dict[tuple[str, str], int]) -> list[str]:
-    """What ``merge_short`` gives, in time that hardly outgrows the length: joins wait in a heap."""
-    size = len(word)
-    after, before = list(range(1, size + 1)), list(range(-1, size - 1))  # neighbours of the part that starts here
-    waiting = [(ranks[pair], i, i + 2) for i, pair in enumerate(zip(word, word[1:])) if pair in ranks]
-    heapq.heapify(waiting)
-
-    def offer(left: int) -> None:
-        middle = after[left]
-        if middle < size:
-            end = after[middle]
-            rank = ranks.get((word[left:middle], word[middle:end]))
-            if rank is not None:
-                heapq.heappush(waiting, (rank, left, end))
-
-    gone = bytearray(size + 1)
-    while waiting:
-        rank, left, end = heapq.heappop(waiting)
-        middle = after[left]
-        # Entries whose parts have changed since are passed over.
-        if gone[left] or middle >= size or after[middle] != end or ranks.get((word[left:middle], word[middle:end])) != rank:
-            continue
-        gone[middle] = 1
-        after[left] = end
-        if end < size:
-            before[end] = left
-        offer(left)
-        if before[left] >= 0:
-            offer(before[left])
-    parts, at = [], 0
-    while at < size:
-        parts.append(word[at:after[at]])
-        at = after[at]
-    return parts
+NEVER = 1 << 30  # the rank of parts that don't join
+
+
+class Merges:
+    """The joins of a vocabulary: ``pieces`` gives each piece's id, ``pairs`` the joins by rising rank."""
+
+    def __init__(self, pieces: dict[str, int], pairs: list[tuple[str, str]]):
+        self.pieces, self.ranks = pieces, {pair: rank for rank, pair in enumerate(pairs)}
+        keys = np.array([pieces[a] << 32 | pieces[b] for a, b in pairs], np.int64)
+        self._rank = np.argsort(keys)
+        self._keys = keys[self._rank]
+        self._joined = np.array([pieces[a + b] for a, b in pairs], np.int64)
+        self._single = np.full(0x200, -1, np.int64)  # ids of single bytes, by the character that stands for each
+        for char in filter(pieces.__contains__, map(chr, range(1, 0x200))):
+            self._single[ord(char)] = pieces[char]
+
+    def _cost(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        key = (left << 32) + right
+        at = np.minimum(np.searchsorted(self._keys, key), len(self._keys) - 1)
+        return np.where((self._keys[at] == key) & (right >= 0), self._rank[at], NEVER)
+
+    def short(self, words: list[str]) -> list[bytes]:
+        """The ids of each of the ``words`` as little-endian unsigned 32-bit integers; about as long as the longest for all."""
+        width = max(map(len, words)) + 1
+        text = "".join(w.ljust(width, "\0") for w in words)
+        parts = self._single[np.frombuffer(text.encode("utf-32-le"), "<u4")].reshape(-1, width)
+        costs = np.full(parts.shape, NEVER, np.int64)
+        costs[:, :-1] = self._cost(parts[:, :-1], parts[:, 1:])
+        merged, place, column = np.empty_like(parts), np.arange(len(words)), np.arange(width)
+        while len(place):
+            at = costs.argmin(1)
+            least = costs[np.arange(len(at)), at]
+            open_ = least < NEVER
+            if not open_.all():
+                merged[place[~open_]] = parts[~open_]
+                parts, costs, place, at, least = parts[open_], costs[open_], place[open_], at[open_], least[open_]
+            row = np.arange(len(at))
+            # Delete the boundary behind part ``at``: all that follows moves one place to the left.
+            parts[:, :-1] = np.where(column[:-1] > at[:, None], parts[:, 1:], parts[:, :-1])
+            costs[:, :-1] = np.where(column[:-1] >= at[:, None], costs[:, 1:], costs[:, :-1])
+            parts[row, at] = self._joined[least]
+            costs[row, at] = self._cost(parts[row, at], parts[row, at + 1])
+            row, at = row[at > 0], at[at > 0]
+            costs[row, at - 1] = self._cost(parts[row, at - 1], parts[row, at])
+        sizes, held = (merged >= 0).sum(1) * 4, merged.astype("<u4").tobytes()
+        return [held[start:start + size] for start, size in zip(range(0, len(held), 4 * width), sizes.tolist())]
+
+    def long(self, word: str) -> bytes:
+        """What ``short`` gives for one word, in time that hardly outgrows its length: joins wait in a heap."""
+        size, ranks = len(word), self.ranks
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))  # neighbours of the part that starts here
+        waiting = [(ranks[pair], i, i + 2) for i, pair in enumerate(zip(word, word[1:])) if pair in ranks]
+        heapq.heapify(waiting)
+
+        def offer(left: int) -> None:
+            middle = after[left]
+            if middle < size:
+                end = after[middle]
+                rank = ranks.get((word[left:middle], word[middle:end]))
+                if rank is not None:
+                    heapq.heappush(waiting, (rank, left, end))
+
+        gone = bytearray(size + 1)
+        while waiting:
+            rank, left, end = heapq.heappop(waiting)
+            middle = after[left]
+            # Entries whose parts have changed since are passed over.
+            if gone[left] or middle >= size or after[middle] != end or ranks.get((word[left:middle], word[middle:end])) != rank:
+                continue
+            gone[middle] = 1
+            after[left] = end
+            if end < size:
+                before[end] = left
+            offer(left)
+            if before[left] >= 0:
+                offer(before[left])
+        ids, at = array("I"), 0
+        while at < size:
+            ids.append(self.pieces[word[at:after[at]]])
+            at = after[at]
+        return ids.tobytes()
 
 
 class BytePairs(dict):
     """chunk -> its ids as little-endian unsigned 32-bit integers; also turns ids back into text.
 
-    ``vocabulary`` is the content of a byte-level BPE file of the ``tokenizers`` library. The table
-    keeps chunks of up to ``longest`` characters and starts anew when it holds ``most``, which
-    bounds its memory and changes no result. Words of more than ``short`` bytes are merged with a heap.
+    ``vocabulary`` is the content of a byte-level BPE file of the ``tokenizers`` library. The table starts anew
+    before it holds more than ``most`` chunks, and forgets those of over ``longest`` characters at once, which bounds its
+    memory and changes no result. Words of more than ``short`` bytes are merged with a heap.
     """
 
-    def __init__(self, vocabulary: bytes, most: int = 500_000, longest: int = 100, short: int = 100):
+    def __init__(self, vocabulary: bytes, most: int = 500_000, longest: int = 100, short: int = 40):
         from tokenizers import Tokenizer
 
         super().__init__()
         self._most, self._longest, self._short = most, longest, short
-        self._words: dict[str, list[int]] = {}  # chunks differ in punctuation more than in words
+        self._words: dict[str, bytes] = {}  # chunks differ in punctuation more than in words
         spec = json.loads(vocabulary)
+        pieces = spec["model"]["vocab"]
+        self.merges = Merges(pieces, [tuple(m if isinstance(m, list) else m.split(" ")) for m in spec["model"]["merges"]])
         self._split = Tokenizer.from_str(vocabulary.decode()).pre_tokenizer.pre_tokenize_str
-        self._ids: dict[str, int] = spec["model"]["vocab"]
-        pairs = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
-        self._ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
-        self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self._apart = regex.compile("(" + "|".join(map(regex.escape, self._special)) + ")") if self._special else None
+        self._special = {t["content"]: t["id"].to_bytes(4, "little") for t in spec["added_tokens"]}
+        self._apart = re.compile("(" + "|".join(map(re.escape, self._special)) + ")") if self._special else None
         byte_of = byte_of_character()
         self._written = {b: c for c, b in byte_of.items() if b < 0x80}
-        self._bytes = {i: bytes(map(byte_of.__getitem__, piece)) for piece, i in self._ids.items()
-                       if piece not in self._special}
-        self._bytes |= {i: piece.encode() for piece, i in self._special.items()}
-
-    def _merged(self, text: str) -> list[int]:
-        if text.isascii():
-            words = [w.translate(self._written) for w in _ASCII_WORD.findall(text)]
-        else:
-            words = [w for w, _ in self._split(text)]
-        ids: list[int] = []
-        for word in words:
-            found = self._words.get(word)
-            if found is None:
-                merge = merge_short if len(word) <= self._short else merge_long
-                found = [self._ids[part] for part in merge(word, self._ranks)]
-                if len(word) <= self._longest:
-                    if len(self._words) >= self._most:
-                        self._words.clear()
-                    self._words[word] = found
-            ids += found
-        return ids
-
-    def __missing__(self, chunk: str) -> bytes:
-        if self._apart and self._apart.search(chunk):
-            ids = []
-            for part in self._apart.split(chunk):
-                ids += [self._special[part]] if part in self._special else self._merged(part) if part else []
-        else:
-            ids = self._merged(chunk)
-        found = array("I", ids).tobytes()
-        if len(chunk) <= self._longest:
-            if len(self) >= self._most:
-                self.clear()
-            self[chunk] = found
+        self._bytes = {i: bytes(map(byte_of.__getitem__, piece)) for piece, i in pieces.items() if piece not in self._special}
+        self._bytes |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+
+    def _split_words(self, chunk: str) -> list[str]:
+        if chunk.isascii():
+            words = _ASCII_WORD.findall(chunk)
+            if chunk.isprintable():  # of the printable bytes only a space has a stand-in
+                return [w.replace(" ", self._written[0x20]) for w in words]
+            return [w.translate(self._written) for w in words]
+        return [w for w, _ in self._split(chunk)]
+
+    def _merge(self, words: Iterable[str]) -> None:
+        """Work out the ``words`` that are new, those of similar length together."""
+        new = sorted(set(words) - self._words.keys(), key=len)
+        until = next((i for i, w in enumerate(new) if len(w) > self._short), len(new))
+        for start in range(0, until, 5000):
+            some = new[start:min(start + 5000, until)]
+            self._words.update(zip(some, self.merges.short(some)))
+        self._words.update((w, self.merges.long(w)) for w in new[until:])
+
+    def add(self, chunks: set[str]) -> None:
+        """Work out the ``chunks`` that are new."""
+        new = chunks - self.keys()
+        if len(self) + len(new) > self._most:
+            self.clear()
+            self._words.clear()
+            new = chunks
+        special = {c for c in new if self._apart.search(c)} if self._apart else set()
+        split = {c: self._split_words(c) for c in new - special}
+        parts = {c: [p for p in self._apart.split(c) if p] for c in special}
+        inner = {p: self._split_words(p) for ps in parts.values() for p in ps if p not in self._special}
+        self._merge(chain.from_iterable(chain(split.values(), inner.values())))
+        for chunk, words in split.items():
+            self[chunk] = b"".join([self._words[w] for w in words])
+        for chunk, ps in parts.items():
+            self[chunk] = b"".join([self._special.get(p) or b"".join([self._words[w] for w in inner[p]]) for p in ps])
+        if len(self._words) > self._most:
+            self._words.clear()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of whole texts, four bytes each."""
+        cut = []
+        for text in texts:
+            if _SPACES.search(text):
+                cut.append(_CHUNK.findall(text))
+            else:  # every space then follows another character, so each one begins a chunk
+                first, *others = text.split(" ")
+                cut.append([first, *[" " + c for c in others]])
+        self.add(set(chain.from_iterable(cut)))
+        found = [b"".join([self[c] for c in chunks]) for chunks in cut]
+        for chunk in {c for chunks in cut for c in chunks if len(c) > self._longest}:
+            del self[chunk]
         return found
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text, four bytes each."""
-        return b"".join(map(self.__getitem__, _CHUNK.findall(text)))
-
-    def decode(self, ids: bytes) -> str:
-        """The text of ids; bytes that are no UTF-8 become replacement characters."""
-        return b"".join(map(self._bytes.__getitem__, array("I", ids))).decode("utf-8", "replace")
+    def decode(self, ids: list[bytes]) -> list[str]:
+        """The texts of ids; bytes that are no UTF-8 become replacement characters."""
+        return [b"".join([self._bytes[i] for i in array("I", held)]).decode("utf-8", "replace") for held in ids]
 
 
 def _convert(rows: DataFrame, source: str, target: str, kind: T.DataType, vocabulary_file: str,
-             step: Callable[[BytePairs, object], object], empty: object, batch_bytes: int = 8_000_000) -> DataFrame:
-    """``rows`` with column ``source`` replaced by ``target``, which ``step`` makes from each value."""
+             step: Callable[[BytePairs, list], list], empty: object, batch_size: int = 4_000_000) -> DataFrame:
+    """``rows`` with column ``source`` replaced by ``target``, which ``step`` makes of up to ``batch_size`` characters at once."""
     with open(vocabulary_file, "rb") as file:
         vocabulary = rows.sparkSession.sparkContext.broadcast(file.read())
     rows = set_aside(rows, target)
@@ -172,11 +212,11 @@ def _convert(rows: DataFrame, source: str, target: str, kind: T.DataType, vocabu
             names = [batch.schema.names[i] for i in others] + [target]
             values, start, size = [], 0, 0
             for row, value in enumerate(batch.column(at), 1):
-                values.append(step(table, value.as_py() or empty))
+                values.append(value.as_py() or empty)
                 size += len(values[-1])
-                if size > batch_bytes or row == batch.num_rows:
+                if size > batch_size or row == batch.num_rows:
                     held = [batch.column(i).slice(start, row - start) for i in others]
-                    yield pa.RecordBatch.from_arrays([*held, pa.array(values, made)], names)
+                    yield pa.RecordBatch.from_arrays([*held, pa.array(step(table, values), made)], names)
                     values, start, size = [], row, 0
 
     return rows.mapInArrow(convert, T.StructType([*kept, T.StructField(target, kind)]))

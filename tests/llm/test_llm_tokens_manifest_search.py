@@ -30,11 +30,9 @@ def vocabulary():
 
 
 def test_both_merges_agree(vocabulary):
-    ranks, rng = byte_pairs.BytePairs(vocabulary)._ranks, random.Random(3)
-    for size in [*range(12), 90, 400]:
-        for _ in range(20):
-            word = "".join(rng.choice("abdehinrst") for _ in range(size))
-            assert byte_pairs.merge_short(word, ranks) == byte_pairs.merge_long(word, ranks)
+    merges, rng = byte_pairs.BytePairs(vocabulary).merges, random.Random(3)
+    words = ["".join(rng.choice("abdehinrst") for _ in range(size)) for size in [*range(1, 12), 90, 400] for _ in range(20)]
+    assert merges.short(words) == [merges.long(w) for w in words]
 
 
 def test_ids_equal_the_library_and_round_trip(spark, vocabulary):
@@ -57,9 +55,11 @@ def test_ids_equal_the_library_and_round_trip(spark, vocabulary):
 def test_tables_that_start_anew_change_nothing(vocabulary):
     small, large = byte_pairs.BytePairs(vocabulary, most=3, longest=6), byte_pairs.BytePairs(vocabulary)
     text = "one two, three: four! one two three; " * 3
-    assert small.encode(text) == large.encode(text) and len(small) <= 3
-    ids = small._ids["Ã"].to_bytes(4, "little")  # one byte of a longer character
-    assert small.decode(ids) == "�"
+    for part in [text, text[:20], text]:
+        assert small.encode([part, ""]) == large.encode([part, ""])
+        assert not any(len(chunk) > 6 for chunk in small)
+    ids = small.merges.pieces["Ã"].to_bytes(4, "little")  # one byte of a longer character
+    assert small.decode([ids]) == ["�"]
 
 
 def _hash(*values):
