@@ -21,9 +21,13 @@ from reelhouse.plans import analyses as A
 from reelhouse.plans import removals as R
 from reelhouse.plans import token_analyses as T
 from reelhouse.plans import warehouse as W
-from reelhouse.plans.star import FACT_VIEW_COLUMNS, resolve_fact
+from reelhouse.plans.history import apply_states, batch_states, export_states
+from reelhouse.plans.opened import WAREHOUSE_VIEWS, describe_tables, open_warehouse, relation_sizes
+from reelhouse.plans.star import FACT_VIEW_COLUMNS, STAR_TABLES, resolve_fact
+from reelhouse.plans.staged_files import record_outcomes, stage_new_files
 from reelhouse.session import dataset_root
 from reelhouse.sources import tables as S
+from reelhouse.sources.storage import append_by_name, init_warehouse, stage
 
 
 def _star(spark: SparkSession, data_dir: str):
@@ -321,7 +325,34 @@ def quality_gate_summary(spark, data_dir):
 # -- loads, publication and removals ----------------------------------------------------
 
 def warehouse_full_load(spark, data_dir):
-    return W.load_report(W.published_load(spark, data_dir))
+    return W.load_report(W.published_load(spark, data_dir, reload=True))
+
+
+def warehouse_reopen(spark, data_dir):
+    """The relations of the published warehouse with their sizes, opened in a new session from its location."""
+    load = W.published_load(spark, data_dir)
+    opened = open_warehouse(spark.newSession(), load.store.root, load.version)
+    return relation_sizes(opened, {**dict.fromkeys((*STAR_TABLES, "quarantine"), "table"), **dict.fromkeys(WAREHOUSE_VIEWS, "view")})
+
+
+def warehouse_init(spark, data_dir):
+    """Empty the star of a warehouse that holds a staged export too; describes every table afterwards."""
+    load, store = W.published_load(spark, data_dir), _fresh_store(spark, data_dir, "warehouse_init")
+    stage(store, S.read_staging(spark, data_dir), table="catalog_raw")
+    staged, star = store.manifest(), load.store.manifest(load.version)
+    store.commit({**star["tables"], **staged["tables"]}, {"job": "warehouse_full_load"}, {**star["schemas"], **staged["schemas"]},
+                 star["views"], staged["high_water"])
+    init_warehouse(store, S.STAR_SCHEMAS, keep=("catalog_raw",))
+    lineage = ("first_seq", "source_seq")
+    return describe_tables(store, {t: [c for c in store.schema(t).names if c not in lineage] for t in ("catalog_raw", *S.STAR_SCHEMAS)})
+
+
+def append_updates(spark, data_dir):
+    """Staging after the rows of all later export batches were appended to the base export by column name."""
+    store = _fresh_store(spark, data_dir, "appended_staging")
+    stage(store, S.read_staging(spark, data_dir))
+    append_by_name(store, S.read_table(spark, data_dir, "catalog_updates"), ["received_at"])
+    return store.read("staging")
 
 
 def delete_cascade(spark, data_dir):
@@ -436,6 +467,31 @@ def csv_bad_records(spark, data_dir):
     return store.read("bad_records", version)
 
 
+def catalog_csv_ingest_incremental(spark, data_dir):
+    """Staging after the base export files and then the files of later deliveries, each file read once."""
+    store = _fresh_store(spark, data_dir, "staged_files")
+    stage_new_files(store, S.read_table(spark, data_dir, "export_lines"))
+    stage_new_files(store, S.read_table(spark, data_dir, "export_deliveries"))
+    return store.read("staging")
+
+
+def export_load_audit(spark, data_dir):
+    """Load all export files into a star of their own and account for every record of each file."""
+    store = _fresh_store(spark, data_dir, "audited_files")
+    stage_new_files(store, S.read_table(spark, data_dir, "export_lines"))
+    staged = store.read("staging")
+    load = W.full_load(staged, _fresh_store(spark, data_dir, "audited_star"))
+    return record_outcomes(staged, store.read("bad_records"), load)
+
+
+def content_history(spark, data_dir):
+    """Every state each title had, with the batches between which it was valid."""
+    store = _fresh_store(spark, data_dir, "content_history")
+    apply_states(store, export_states(S.read_staging(spark, data_dir)))
+    apply_states(store, batch_states(S.read_updates(spark, data_dir)))
+    return store.read("content_history")
+
+
 def update_repeat_report(spark, data_dir):
     """Export rows sent more than once (equal in all 14 columns), with their copies."""
     updates = S.read_updates(spark, data_dir)

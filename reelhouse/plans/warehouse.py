@@ -8,6 +8,8 @@ input folder and hand the same tables to every analysis.
 
 from __future__ import annotations
 
+import hashlib
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +18,17 @@ from pyspark.sql import functions as F
 from reelhouse.operators import quality
 from reelhouse.operators.cleansing import (
     CONTENT_TYPES,
+    DEFAULTS,
     STAR_LENGTH_LIMITS,
     cleanse,
     quarantine_reasons,
     split_quarantine,
 )
+from reelhouse.plans.opened import WAREHOUSE_VIEWS
 from reelhouse.plans.star import STAR_TABLES, Load, Star, build_star
 from reelhouse.session import dataset_root, materialise, spread
 from reelhouse.sources.storage import VersionedStore, publish
-from reelhouse.sources.tables import read_staging
+from reelhouse.sources.tables import read_staging, table_state
 
 # Columns that must hold a value in each table of the star.
 REQUIRED_COLUMNS = {
@@ -128,8 +132,10 @@ class FullLoad:
     duplicates: DataFrame
 
 
-def full_load(staging: DataFrame, store: VersionedStore, stop_after: int | None = None) -> FullLoad:
-    """Load staging into a checked star and publish it as a new version.
+def full_load(staging: DataFrame, store: VersionedStore, stop_after: int | None = None, source: str | None = None) -> FullLoad:
+    """Load staging into a checked star and publish it as a new version, with the views that analysts use.
+
+    ``source`` identifies the staged export; ``loaded_version`` finds the load by it.
 
     Staging itself is never changed. The duplicate report is produced before the
     purge and published with the star; the blocking rules run on the written
@@ -145,7 +151,8 @@ def full_load(staging: DataFrame, store: VersionedStore, stop_after: int | None
     def checks(read_back: dict[str, DataFrame]) -> list[str]:
         return blocking_failures({t: read_back[t] for t in STAR_TABLES})
 
-    version = publish(store, tables, checks=checks, stop_after=stop_after, meta={"job": "warehouse_full_load"})
+    version = publish(store, tables, checks=checks, stop_after=stop_after,
+                      meta={"job": "warehouse_full_load", "source": source}, views=WAREHOUSE_VIEWS)
     return open_load(store, version)
 
 
@@ -165,11 +172,33 @@ def star_store(spark: SparkSession, data_dir: str) -> VersionedStore:
     return VersionedStore(spark, dataset_root(spark, data_dir, "star"))
 
 
-def published_load(spark: SparkSession, data_dir: str) -> FullLoad:
-    """The load of ``catalog_raw`` in ``data_dir``, built and published once per session."""
+def load_source(spark: SparkSession, data_dir: str) -> str:
+    """Identifies the state of ``catalog_raw`` together with the rules it is loaded by."""
+    rules = json.dumps([DEFAULTS, CONTENT_TYPES, STAR_LENGTH_LIMITS], sort_keys=True)
+    return f"{table_state(spark, data_dir, 'catalog_raw')}-{hashlib.sha1(rules.encode()).hexdigest()[:10]}"
+
+
+def loaded_version(store: VersionedStore, source: str) -> int | None:
+    """The newest version that a full load of ``source`` published, whatever was removed or merged since."""
+    for version in reversed(store.versions()):
+        meta = store.manifest(version)["meta"]
+        if meta.get("job") == "warehouse_full_load" and meta.get("source") == source:
+            return version
+    return None
+
+
+def published_load(spark: SparkSession, data_dir: str, reload: bool = False) -> FullLoad:
+    """The load of ``catalog_raw`` in ``data_dir``.
+
+    A session that finds it published opens it; only where it isn't, where the export has changed since, or with
+    ``reload``, is it loaded, once per session.
+    """
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _LOADS:
-        _LOADS[key] = full_load(read_staging(spark, data_dir), star_store(spark, data_dir))
+        store, source = star_store(spark, data_dir), load_source(spark, data_dir)
+        version = None if reload else loaded_version(store, source)
+        _LOADS[key] = (full_load(read_staging(spark, data_dir), store, source=source) if version is None
+                       else open_load(store, version))
     return _LOADS[key]
 
 

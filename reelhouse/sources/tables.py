@@ -52,17 +52,25 @@ def read_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "removals").select("removal_id", "dimension", "member", "requested_at")
 
 
+def table_state(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A text that changes when the files of an input table do: their number, size and time of writing."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    total = files.getContentSummary(path)
+    return f"{total.getFileCount()}-{total.getLength()}-{files.getFileStatus(path).getModificationTime()}"
+
+
 # Declared tables of the warehouse, in column order.
 STAR_SCHEMAS = {
-    "dim_content": "content_id bigint, show_id string, type string, title string, rating string, "
-                   "duration string, description string, first_seq bigint",
-    "dim_director": "director_id bigint, director_name string, first_seq bigint",
-    "dim_country": "country_id bigint, country_name string, first_seq bigint",
-    "dim_category": "category_id bigint, category_name string, first_seq bigint",
-    "dim_date": "date_id bigint, date_added date, year_added int, month_added int, month_name string, "
-                "quarter int, weekday_name string, first_seq bigint",
-    "fact_catalog": "fact_id bigint, content_id bigint, director_id bigint, country_id bigint, "
-                    "category_id bigint, date_id bigint, release_year int, source_seq bigint, first_seq bigint",
+    "dim_content": "content_id bigint NOT NULL, show_id string NOT NULL, type string NOT NULL, title string NOT NULL, "
+                   "rating string NOT NULL, duration string, description string, first_seq bigint",
+    "dim_director": "director_id bigint NOT NULL, director_name string NOT NULL, first_seq bigint",
+    "dim_country": "country_id bigint NOT NULL, country_name string NOT NULL, first_seq bigint",
+    "dim_category": "category_id bigint NOT NULL, category_name string NOT NULL, first_seq bigint",
+    "dim_date": "date_id bigint NOT NULL, date_added date NOT NULL, year_added int NOT NULL, month_added int NOT NULL, "
+                "month_name string NOT NULL, quarter int NOT NULL, weekday_name string NOT NULL, first_seq bigint",
+    "fact_catalog": "fact_id bigint NOT NULL, content_id bigint NOT NULL, director_id bigint, country_id bigint, "
+                    "category_id bigint, date_id bigint, release_year int NOT NULL, source_seq bigint, first_seq bigint",
 }
 
 
