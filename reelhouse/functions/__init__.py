@@ -4,6 +4,7 @@ from reelhouse.functions.text import (
     fold,
     fold_sql,
     clean_country,
+    leading_double,
     leading_number,
     parse_added_date,
 )
@@ -18,6 +19,7 @@ __all__ = [
     "fold",
     "fold_sql",
     "clean_country",
+    "leading_double",
     "leading_number",
     "parse_added_date",
     "DURATION_LABELS",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.functions.text import LEADING_DIGITS, fold, fold_sql, leading_number
+from reelhouse.functions.text import LEADING_DIGITS, fold, fold_sql, leading_double
 
 # Segment labels of the catalogue's duration classifier, in branch order:
 # series, short movie (<90 min), standard movie (90-120 min), long movie (>120 min), unknown.
@@ -55,7 +55,7 @@ def classify_duration(type_col: str | Column, duration_col: str | Column,
     d = F.col(duration_col) if isinstance(duration_col, str) else duration_col
     lab = {**DURATION_LABELS, **(labels or {})}
     ft, fd = fold(t), fold(d)
-    minutes = leading_number(d)
+    minutes = leading_double(d)
     movie = (ft == "movie") & fd.contains("min")
     return (
         F.when(ft == "tv show", F.lit(lab["series"]))

@@ -75,16 +75,21 @@ def leading_number(col: Column | str) -> Column:
     """Number formed by the leading decimal digits after leading spaces; 0 when none.
 
     Returns a ``decimal(38,0)`` so averages can be rounded exactly half up; leading
-    zeros don't count, and a number of more than 30 digits counts as 10^30, which leaves
-    room for sums. A NULL input stays NULL.
+    zeros don't count. A number of more than 30 digits, which would leave no room for sums, is
+    NULL here and left to ``leading_double``. A NULL input stays NULL.
     """
     c = F.col(col) if isinstance(col, str) else col
     digits = F.regexp_extract(c, LEADING_DIGITS, 1)
-    number = (F.when(digits == "", F.lit(0)).when(F.length(digits) > 30, F.lit("1" + "0" * 30).cast("decimal(38,0)"))
-              .otherwise(digits.try_cast("decimal(38,0)")))
+    number = F.when(digits == "", F.lit(0)).when(F.length(digits) <= 30, digits.try_cast("decimal(38,0)"))
     return F.when(c.isNotNull(), number.cast("decimal(38,0)"))
 
 
+def leading_double(col: Column | str) -> Column:
+    """The number that ``leading_number`` finds, of any length, as a double."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(c.isNotNull(), F.concat(F.lit("0"), F.regexp_extract(c, LEADING_DIGITS, 1)).cast("double"))
+
+
 # Full English month names accepted in an added date such as "September 5, 2020".
 MONTH_NAMES = (
     "january", "february", "march", "april", "may", "june",

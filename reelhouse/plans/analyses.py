@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.classify import classify_duration
-from reelhouse.functions.text import fold, fold_literal, leading_number
+from reelhouse.functions.text import fold, fold_literal, leading_double, leading_number
 from reelhouse.operators.multivalue import substring_bridge
 from reelhouse.operators.ranking import top_n, top_n_per_group
 from reelhouse.plans.star import Star
@@ -47,7 +47,7 @@ def enriched_facts(star: Star) -> DataFrame:
 
     Adds movie/series flags, the content's first_seq-ordered rating spelling and
     rating key, the duration segment and movie minutes (NULL unless a movie
-    whose duration mentions minutes). Materialised once per star (a
+    whose duration mentions minutes), those of over 30 digits apart as doubles. Materialised once per star (a
     checkpoint), so analyses aggregate one table instead of re-joining content.
     """
     cache = derived(star)
@@ -61,6 +61,7 @@ def enriched_facts(star: Star) -> DataFrame:
             F.col("first_seq").alias("_content_seq"),
             classify_duration("type", "duration").alias("_segment"),
             F.when(movie, leading_number("duration")).alias("_minutes"),
+            F.when(movie & leading_number("duration").isNull(), leading_double("duration")).alias("_long_minutes"),
         )
         cache["enriched"] = materialise(star.fact_catalog.join(content, "content_id"))
     return cache["enriched"]
@@ -104,17 +105,20 @@ def half_up_ratio(numerator: Column, denominator: Column, places: int) -> Column
     return (k.cast("decimal(38,0)") / F.lit(scale)).cast(f"decimal(38,{places})")
 
 
-def mean_minutes(total: Column, count: Column) -> Column:
+def mean_minutes(total: Column, count: Column, long_total: Column | None = None) -> Column:
     """Average rounded half up to 4 decimals, then half up to 1 decimal, as double.
 
-    From 10^24 on a double has no decimals left to round, so it is divided as it is.
+    ``long_total`` is the sum of numbers too long for ``total``. From 10^24 on a double has no decimals left to round, so the
+    average is divided as it is.
     """
     num = total.cast("decimal(38,0)") * F.lit(20000) + count.cast("decimal(38,0)")
     den = count.cast("decimal(38,0)") * F.lit(2)
     k4 = ((num - num % den) / den).cast("decimal(38,0)") + F.lit(500)
     k1 = ((k4 - k4 % F.lit(1000)) / F.lit(1000)).cast("decimal(38,0)")
-    return F.when(total < F.lit("1" + "0" * 24).cast("decimal(38,0)"), (k1 / F.lit(10)).cast("double")).otherwise(
-        total.cast("double") / count.cast("double"))
+    extra = F.lit(None).cast("double") if long_total is None else long_total
+    exact = extra.isNull() & (total < F.lit("1" + "0" * 24).cast("decimal(38,0)"))
+    return F.when(exact, (k1 / F.lit(10)).cast("double")).otherwise(
+        (F.coalesce(total.cast("double"), F.lit(0.0)) + F.coalesce(extra, F.lit(0.0))) / count.cast("double"))
 
 
 # -- views -------------------------------------------------------------------------
@@ -292,16 +296,20 @@ def top_categories(star: Star, k: int = 15) -> DataFrame:
 
 
 def movie_minutes(star: Star, *cols: str) -> DataFrame:
-    """Movie facts whose duration mentions minutes, with their leading-digit minutes."""
-    return enriched_facts(star).filter(F.col("_minutes").isNotNull()).select(
-        "content_id", *cols, F.col("_minutes").alias("minutes"))
+    """Movie facts whose duration mentions minutes, with these: ``minutes``, or ``long_minutes`` where they have over 30 digits."""
+    return enriched_facts(star).filter(F.col("_minutes").isNotNull() | F.col("_long_minutes").isNotNull()).select(
+        "content_id", *cols, F.col("_minutes").alias("minutes"), F.col("_long_minutes").alias("long_minutes"))
+
+
+def minutes_by(star: Star, key: str) -> DataFrame:
+    """Per ``key``: the sums ``_total`` and ``_long`` of the minutes and the number ``_n`` of movies."""
+    return movie_minutes(star, key).groupBy(key).agg(
+        F.sum("minutes").alias("_total"), F.sum("long_minutes").alias("_long"), F.count(F.lit(1)).alias("_n"))
 
 
 def avg_runtime_by_year(star: Star) -> DataFrame:
-    per_year = movie_minutes(star, "release_year").groupBy("release_year").agg(
-        F.sum("minutes").alias("_total"), F.count(F.lit(1)).alias("_n"))
-    return per_year.select("release_year", mean_minutes(F.col("_total"), F.col("_n")).alias("avg_minutes")).orderBy(
-        F.desc("release_year"))
+    return minutes_by(star, "release_year").select("release_year", mean_minutes(
+        F.col("_total"), F.col("_n"), F.col("_long")).alias("avg_minutes")).orderBy(F.desc("release_year"))
 
 
 def rating_groups(star: Star) -> DataFrame:
@@ -403,7 +411,8 @@ def approx_runtime_percentiles(star: Star, accuracy: int = 10000) -> DataFrame:
     ``percentile_approx`` keeps a bounded sketch per year (rank error about
     1/accuracy), merged map-side, so no year's values are gathered in one task.
     """
-    movies = movie_minutes(star, "release_year").withColumn("minutes", F.col("minutes").cast("double"))
+    movies = movie_minutes(star, "release_year").withColumn(
+        "minutes", F.coalesce("long_minutes", F.col("minutes").cast("double")))
     per_year = movies.groupBy("release_year").agg(
         F.count(F.lit(1)).alias("movies"),
         F.percentile_approx("minutes", [0.5, 0.9], accuracy).alias("_p"))

@@ -19,7 +19,7 @@ from reelhouse.plans.analyses import (
     DEFAULT_MARKETS,
     counts_by,
     mean_minutes,
-    movie_minutes,
+    minutes_by,
     typed_facts,
 )
 from reelhouse.plans.star import Star
@@ -158,14 +158,13 @@ def coproduction_partners(star: Star) -> DataFrame:
 
 
 def runtime_by_country(star: Star) -> DataFrame:
-    per_cell = (movie_minutes(star, "country_id").filter(F.col("country_id").isNotNull())
-                .groupBy("country_id").agg(F.sum("minutes").alias("_total"), F.count(F.lit(1)).alias("_n")))
+    per_cell = minutes_by(star, "country_id").filter(F.col("country_id").isNotNull())
     tokens = cell_tokens(star, "country", exclude_unknown=True)
     summed = per_cell.join(tokens, "country_id").groupBy("token_key").agg(
-        F.sum("_total").alias("_total"), F.sum("_n").cast("long").alias("movies"))
+        F.sum("_total").alias("_total"), F.sum("_long").alias("_long"), F.sum("_n").cast("long").alias("movies"))
     named = summed.join(token_spelling(star, "country"), "token_key")
     return named.select(F.col("spelling").alias("country"), "movies",
-                        mean_minutes(F.col("_total"), F.col("movies")).alias("avg_minutes"))
+                        mean_minutes(F.col("_total"), F.col("movies"), F.col("_long")).alias("avg_minutes"))
 
 
 def rating_by_country(star: Star) -> DataFrame:

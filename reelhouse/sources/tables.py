@@ -75,29 +75,13 @@ STAR_SCHEMAS = {
 
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Stage catalogue CSV files that share one header layout.
-
-    Files are UTF-8, comma-separated, double-quoted (inner quotes doubled),
-    with a header row; quoted fields may hold newlines, so each file is read
-    whole by one task and parallelism comes from the number of files. Columns
-    are taken by header name (extra columns such as ``cast`` are dropped),
-    empty fields are NULL, ``release_year`` is an int when it is only digits,
-    and ``source_seq`` numbers records by file path, then position in the file.
+    """Stage catalogue CSV files: the well-formed records of all files under ``path``.
+
+    Files are UTF-8, comma-separated and double-quoted (inner quotes doubled), each with a header row of
+    its own: columns are taken by name, file by file, so layouts may differ (extra columns such as ``cast`` are dropped). Quoted fields may hold
+    newlines, and a large file is parsed by many tasks. Empty fields are NULL, ``release_year`` is an int when it is only digits,
+    and ``source_seq`` numbers records by file path, then position in the file. ``csv_export.parse_export`` also gives the malformed records.
     """
-    from pyspark.sql import functions as F
-
-    from reelhouse.operators.keys import with_dense_id
-
-    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-           .option("encoding", "UTF-8").option("mode", "PERMISSIVE").csv(path))
-    present = {c.lstrip("﻿"): c for c in raw.columns}
-    cols = []
-    for c in CATALOG_COLUMNS:
-        src = F.col(f"`{present[c]}`") if c in present else F.lit(None).cast("string")
-        if c == "release_year":
-            cols.append(F.when(src.rlike("^[0-9]+$"), src.try_cast("int")).alias(c))
-        else:
-            cols.append(src.alias(c))
-    placed = raw.select(*cols, F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_pos"))
-    staged = with_dense_id(placed, "source_seq", ["_file", "_pos"], start=0)
-    return staged.select(*STAGING_COLUMNS)
+    from reelhouse.sources.csv_export import file_lines, parse_export
+
+    return parse_export(file_lines(spark, path)).staged.select(*STAGING_COLUMNS)

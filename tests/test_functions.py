@@ -5,6 +5,7 @@ from reelhouse.functions import (
     classify_duration,
     clean_country,
     fold,
+    leading_double,
     leading_number,
     parse_added_date,
     register_functions,
@@ -27,7 +28,9 @@ def test_leading_number(spark):
     df = spark.createDataFrame([("90 min",), ("90min",), ("  7 mins",), ("min",), ("0" * 38 + "95 min",),
                                 ("9" * 30,), ("1" + "0" * 40,), ("000",), (None,)], "s string")
     got = [r[0] for r in df.select(leading_number("s")).collect()]
-    assert got == [90, 90, 7, 0, 95, 10 ** 30 - 1, 10 ** 30, 0, None]
+    assert got == [90, 90, 7, 0, 95, 10 ** 30 - 1, None, 0, None]
+    longer = spark.createDataFrame([("9" * 31 + " min",), (" 0090min",), ("min",), (None,)], "s string")
+    assert [r[0] for r in longer.select(leading_double("s")).collect()] == [float("9" * 31), 90.0, 0.0, None]
 
 
 def test_parse_added_date_is_strict(spark):
@@ -68,3 +71,6 @@ def test_ratios_and_means_round_half_up_exactly(spark):
     means = spark.createDataFrame([("181", 2), ("1" + "0" * 30, 4), ("100", 3)], "t string, n long").select(
         mean_minutes(F.col("t").cast("decimal(38,0)"), F.col("n"))).collect()
     assert [r[0] for r in means] == [90.5, 2.5e29, 33.3]
+    mixed = spark.createDataFrame([("90", 2, 3e31), (None, 1, 3e31), ("181", 2, None)], "t string, n long, long double").select(
+        mean_minutes(F.col("t").cast("decimal(38,0)"), F.col("n"), F.col("long"))).collect()
+    assert [r[0] for r in mixed] == [1.5e31, 3e31, 90.5]

@@ -15,7 +15,8 @@ def test_read_catalog_csv(spark, scratch_dir):
              + 's1,Movie,"Say ""hi""",Ram,"A, B","Spain, India","July 1, 2019",2019,PG,90 min,Dramas,"one\r\ntwo"\r\n'
              + "\r\n"
              + "s2,TV Show,T2,,,,,20x9,,1 Season,,\r\n")
-    second = HEADER + "\r\n" + "s3,Movie,T3,Ana,,Niger,,2001,R,1 min,X,Y\r\n"
+    # The second file has its columns in another order and no cast.
+    second = "title,show_id,type,release_year\r\n" + "T3,s3,Movie,2001\r\n"
     folder = f"{scratch_dir}/exports"
     import os
 
@@ -28,6 +29,7 @@ def test_read_catalog_csv(spark, scratch_dir):
     assert rows["s1"].title == 'Say "hi"' and rows["s1"].country == "Spain, India"
     assert rows["s1"].description.replace("\r\n", "\n") == "one\ntwo" and rows["s1"].release_year == 2019
     assert rows["s2"].director is None and rows["s2"].release_year is None
+    assert (rows["s3"].title, rows["s3"].type, rows["s3"].release_year, rows["s3"].country) == ("T3", "Movie", 2001, None)
     assert [rows[k].source_seq for k in ("s1", "s2", "s3")] == [0, 1, 2]
 
 
