@@ -9,6 +9,8 @@ and input folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +25,10 @@ from reelhouse.plans import token_analyses as T
 from reelhouse.plans import warehouse as W
 from reelhouse.plans.history import apply_states, batch_states, export_states
 from reelhouse.plans.opened import WAREHOUSE_VIEWS, describe_tables, open_warehouse, relation_sizes
+from reelhouse.plans.profile import profile_batches
+from reelhouse.plans.staged_files import correct_files, record_outcomes, stage_new_files
 from reelhouse.plans.star import FACT_VIEW_COLUMNS, STAR_TABLES, resolve_fact
-from reelhouse.plans.staged_files import record_outcomes, stage_new_files
+from reelhouse.plans.storage_layout import write_clustered_fact, write_fact_lookup
 from reelhouse.session import dataset_root
 from reelhouse.sources import tables as S
 from reelhouse.sources.storage import append_by_name, init_warehouse, stage
@@ -377,14 +381,21 @@ def apply_removals(spark, data_dir):
     return R.size_report(load.star, published, result.cleared_facts)
 
 
+def removal_preview(spark, data_dir):
+    """The published titles that each removal request would touch, for review; nothing is deleted."""
+    star = _star(spark, data_dir)
+    keys = {"content": "content_id", **{name: key for name, (_, key, _) in R.MEMBER_DIMENSIONS.items()}}
+    path = f"{dataset_root(spark, data_dir, 'fact_lookup')}/{uuid.uuid4().hex[:12]}"
+    lookup = write_fact_lookup(star.fact_catalog.select("fact_id", *keys.values(), "release_year"), keys, path)
+    return R.preview_requests(star, lookup, S.read_removals(spark, data_dir))
+
+
 def removal_request_dedup(spark, data_dir):
     return R.dedupe_requests(S.read_removals(spark, data_dir))
 
 
 def _fresh_store(spark, data_dir, job: str):
     """A store of its own for one run of a job (each run gets a new folder)."""
-    import uuid
-
     from reelhouse.sources.storage import VersionedStore
 
     return VersionedStore(spark, f"{dataset_root(spark, data_dir, job)}/{uuid.uuid4().hex[:12]}")
@@ -436,10 +447,8 @@ def clustered_fact_write(spark, data_dir, rows_per_file: int = 1_000_000):
     release-year range, and Parquet min/max statistics let a year filter skip
     files and row groups.
     """
-    from reelhouse.plans.storage_layout import write_clustered_fact
-
     load = W.published_load(spark, data_dir)
-    path = f"{dataset_root(spark, data_dir, 'clustered_fact')}/{__import__('uuid').uuid4().hex[:12]}"
+    path = f"{dataset_root(spark, data_dir, 'clustered_fact')}/{uuid.uuid4().hex[:12]}"
     written = write_clustered_fact(load.star.fact_catalog, path, rows_per_file)
     resolved = resolve_fact(written, load.star)
     return resolved.select("fact_id", "show_id", "title", "director", "country", "category", "date_added",
@@ -484,6 +493,20 @@ def export_load_audit(spark, data_dir):
     return record_outcomes(staged, store.read("bad_records"), load)
 
 
+def corrected_staging(spark, data_dir):
+    """Staging after every file that was delivered again has corrected the records it holds."""
+    store = _fresh_store(spark, data_dir, "corrected_files")
+    correct_files(store, S.read_table(spark, data_dir, "export_lines"))
+    correct_files(store, S.read_table(spark, data_dir, "export_deliveries"))
+    return store.read("staging").select("delivery_id", "file_name", "line_no", *S.CATALOG_COLUMNS)
+
+
+def export_batch_profile(spark, data_dir):
+    """The base export (batch 0) and each later batch, profiled column by column."""
+    base = S.read_staging(spark, data_dir).select(F.lit(0).cast("long").alias("batch_id"), *S.CATALOG_COLUMNS)
+    return profile_batches(base.unionByName(S.read_updates(spark, data_dir).select(*base.columns)), F.col("batch_id"))
+
+
 def content_history(spark, data_dir):
     """Every state each title had, with the batches between which it was valid."""
     store = _fresh_store(spark, data_dir, "content_history")

@@ -5,10 +5,12 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelhouse.plans import warehouse as W
 from reelhouse.plans.history import apply_states, batch_states, export_states
-from reelhouse.plans.staged_files import record_outcomes, stage_new_files
+from reelhouse.plans.profile import profile_batches
+from reelhouse.plans.staged_files import correct_files, record_outcomes, stage_new_files
 from reelhouse.sources.storage import RunStopped, VersionedStore
 from reelhouse.sources.tables import CATALOG_COLUMNS, STAGING_SCHEMA, UPDATE_SCHEMA
 from tests.test_csv_export import HEADER11, HEADER12, lines_frame
@@ -106,3 +108,41 @@ def test_every_record_has_one_outcome(spark, tmp_path):
     assert rows(record_outcomes(store.read("staging"), store.read("bad_records"), load)) == sorted([
         ("a.csv", "published", 1), ("a.csv", "duplicate", 1), ("a.csv", "corrupt", 1), ("a.csv", "missing", 1), ("a.csv", "malformed", 1),
         ("b.csv", "type", 1), ("b.csv", "length", 1), ("b.csv", "conflict", 2), ("b.csv", "duplicate", 1)])
+
+
+def test_a_file_delivered_again_corrects_its_records(spark, tmp_path):
+    # Invented deliveries: few files and show_ids, so that most correct, repeat or extend earlier ones; some records are cut short.
+    rng = random.Random(13)
+    deliveries = []
+    for number in range(9):
+        shows = [rng.choice(["", "s1", "s2", "S2", "s3"]) for _ in range(rng.randint(0, 4))]
+        body = [f"{s},Movie,T{rng.randint(0, 99)},D,Spain,,2011,PG,95 min,Dramas," if rng.random() < 0.9 else f"{s},Movie" for s in shows]
+        deliveries.append((number or None, rng.choice(["a.csv", "b.csv"]), [HEADER11, *body]))
+    deliveries.append((9, *deliveries[-1][1:]))
+    want, bad = [], []
+    for number, name, held in deliveries:
+        new = [(number, name, i, s or None, title) for i, line in enumerate(held[1:], 2) if line.count(",") == 10
+               for s, _, title, *_ in [line.split(",")]]
+        bad += [(number, name, i) for i, line in enumerate(held[1:], 2) if line.count(",") != 10]
+        corrected = {(n, s) for _, n, _, s, _ in new}
+        want = [r for r in want if (r[1], r[3]) not in corrected] + new
+
+    lines = spark.createDataFrame([(d, name, i, line) for d, name, held in deliveries for i, line in enumerate(held, 1)],
+                                  "delivery_id long, file_name string, line_no long, line string")
+    for cuts in ([0, 99], [0, 3, 4, 99]):
+        store = VersionedStore(spark, str(tmp_path / str(len(cuts))))
+        correct_files(store, lines.filter("delivery_id is null").drop("delivery_id"))
+        for low, high in itertools.pairwise(cuts):
+            part = lines.filter(f"delivery_id >= {low} and delivery_id < {high}")
+            version = correct_files(store, part)
+            assert correct_files(store, part) == version == store.versions()[-1]
+        assert rows(store.read("staging").select("delivery_id", "file_name", "line_no", "show_id", "title")) == sorted(want, key=repr)
+        assert rows(store.read("bad_records").select("delivery_id", "file_name", "line_no")) == sorted(bad, key=repr)
+
+
+def test_profile_of_a_small_batch(spark):
+    frame = spark.createDataFrame([(1, "b", 5), (1, "a", None), (1, " ", 5), (1, "", 12), (1, None, 12), (2, None, 7)],
+                                  "batch int, name string, year int")
+    got = {(r.batch_id, r.column_name): tuple(r)[2:] for r in profile_batches(frame, F.col("batch"), ("name", "year")).collect()}
+    assert got == {(1, "name"): (5, 1, 2, 4, 0, 1, "", 1), (1, "year"): (5, 1, 0, 2, 1, 2, "12", 2),
+                   (2, "name"): (1, 1, 0, 0, None, None, None, None), (2, "year"): (1, 0, 0, 1, 1, 1, "7", 1)}

@@ -91,3 +91,20 @@ def test_cascade_and_set_null(spark, tmp_path):
     assert again.content_report.count() == 0 and again.member_report.count() == 0
     # The version the removals started from stays readable.
     assert load.store.read("fact_catalog", load.version).count() == 8
+
+
+def test_preview_lists_what_the_deletions_would_touch(spark, tmp_path):
+    from reelhouse import jobs
+
+    folder = write_catalog(spark, str(tmp_path))
+    at = datetime.datetime(2022, 1, 1)
+    # Invented requests: repeated, padded, in another case, without a match, and a country that is also part of lists.
+    asked = [(1, "content", "S1 ", at), (2, "content", "s1", at), (3, "director", "RAMON GIL", at), (4, "country", "india", at),
+             (5, "date", "December 31, 2021", at), (6, "category", "Nothing", at), (7, "country", None, at)]
+    spark.createDataFrame(asked, "removal_id long, dimension string, member string, requested_at timestamp").write.parquet(
+        f"{folder}/removals.parquet")
+    before = W.published_load(spark, folder).store.versions()
+    got = sorted(tuple(r)[:3] for r in jobs.removal_preview(spark, folder).collect())
+    assert got == [(1, "content", "s1"), (2, "content", "s1"), (3, "director", "s2"), (3, "director", "s8"), (4, "country", "s3"),
+                   (5, "date", "s5"), (5, "date", "s9")]
+    assert W.published_load(spark, folder).store.versions() == before
