@@ -140,11 +140,11 @@ def catalog_full(star: Star, register: bool = True) -> DataFrame:
 
 
 def view_preview(star: Star, n: int = 5) -> DataFrame:
-    """The first ``n`` catalogue rows by source_seq, then content first_seq."""
-    order = star.fact_catalog.select("fact_id", "source_seq", "first_seq")
-    full = catalog_full(star, register=False).join(order, "fact_id")
-    cols = ["fact_id", "title", "type", "director", "country", "category", "rating", "duration", "date_added"]
-    return full.orderBy("source_seq", "first_seq", "fact_id").limit(n).select(*cols)
+    """The first ``n`` catalogue rows by source_seq, then content first_seq; only their facts are joined."""
+    first = star.fact_catalog.orderBy("source_seq", "first_seq", "fact_id").limit(n)
+    order = first.select("fact_id", "source_seq", "first_seq")
+    rows = catalog_full(star.replace(fact_catalog=first), register=False)
+    return rows.join(order, "fact_id").orderBy("source_seq", "first_seq", "fact_id").select(*rows.columns)
 
 
 def member_names(dim: DataFrame, name: str, exclude_unknown: bool, drop_blank: bool) -> DataFrame:
