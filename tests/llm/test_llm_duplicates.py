@@ -34,6 +34,18 @@ def test_exact_groups(spark):
     assert exact_dedup.exact_groups(table(spark, [])).count() == 0
 
 
+def test_a_text_that_most_rows_share_has_many_owners(spark):
+    rows = [(i, "the  same" if i % 3 else f"text {i % 40}") for i in range(900)] + [(i, "the same") for i in range(5)]
+    got = exact_dedup.exact_groups(table(spark, rows), capacity=5)
+    sizes = Counter(re.sub(" ", "", t) for _, t in rows)
+    found = got.collect()
+    assert len(found) == len(rows) and all(r.group_size == sizes[r.text.replace(" ", "")] for r in found)
+    assert sorted(r.doc_id for r in found if r.kept) == sorted({r.keep_id for r in found}) and sum(r.kept for r in found) == len(sizes)
+    index = exact_dedup.build_index(table(spark, rows), capacity=5)
+    assert index.select("bucket").distinct().count() > 4 and index.count() == len(sizes)
+    assert index.filter("busy and group_size = 605").count() == 1
+
+
 def test_overfull_buckets_split():
     counts = {0: 5, 1: 5, 40_000: 1}
     buckets = exact_dedup.split_buckets(counts, 5)
