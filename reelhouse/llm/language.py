@@ -10,6 +10,7 @@ in a language as its words together.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 
@@ -19,9 +20,11 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-WORD = re.compile(r"[^\W\d_]+")
+# Numerals such as fractions and Roman ones, which count as word characters but are no letters.
+NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
+WORD = re.compile(rf"[^\W\d_{NUMERALS}]+")
 UNKNOWN = "und"
-LONGEST = 24  # letters; a longer word is scored in runs of this length
+LONGEST = 24  # letters of a piece; longer words are learned in runs of this length
 
 
 def vocabulary_pieces(model_file: str) -> list[str]:
@@ -134,19 +137,46 @@ class LanguageModel:
 
     def score_words(self, words: Sequence[str]) -> np.ndarray:
         """[word, language]: the log-probability of each word."""
-        long = [w for w in words if len(w) > LONGEST]
-        flat = [*(w for w in words if len(w) <= LONGEST), *(run for w in long for run in _runs(w))]
-        lattice = Lattice(flat, self.pieces)
-        scores = np.log(np.maximum(lattice.forward(self.chances)[np.arange(len(flat)), lattice.ends], 1e-300))
-        if not long:
-            return scores
-        short = len(words) - len(long)
-        of_long = np.repeat(np.arange(len(long)), [len(_runs(w)) for w in long])
-        total = np.zeros((len(long), len(self.languages)))
-        np.add.at(total, of_long, scores[short:])
         found = np.empty((len(words), len(self.languages)))
-        is_long = np.array([len(w) > LONGEST for w in words])
-        found[~is_long], found[is_long] = scores[:short], total
+        groups: dict[int, list[int]] = defaultdict(list)
+        for i, word in enumerate(words):
+            groups[len(word).bit_length() if len(word) > LONGEST else 0].append(i)
+        for size, group in groups.items():
+            held = [words[i] for i in group]
+            if size:
+                found[group] = self._score_long(held)
+            else:
+                lattice = Lattice(held, self.pieces)
+                found[group] = np.log(np.maximum(lattice.forward(self.chances)[np.arange(len(held)), lattice.ends], 1e-300))
+        return found
+
+    def _score_long(self, words: list[str]) -> np.ndarray:
+        """The same for words of any length, whose lengths should be alike.
+
+        The forward pass goes from letter to letter. A piece has at most ``LONGEST`` letters and a marker, so only the sums at that many
+        earlier positions are kept, relative to the newest one, whose logarithm adds up to the result.
+        """
+        words = sorted(enumerate(words), key=lambda w: -len(w[1]))
+        ends = np.array([len(w) + 1 for _, w in words])
+        columns = np.zeros((len(words), ends[0]), np.int32)
+        for row, (_, word) in enumerate(words):
+            columns[row, :ends[row]] = self.pieces.columns("^" + word)
+        state = np.zeros((len(words), LONGEST + 1), np.int32)  # of the pieces begun at the last positions
+        begun = np.zeros((*state.shape, len(self.languages)))
+        total = np.zeros((len(words), len(self.languages)))
+        for at in range(ends[0]):
+            n = int(np.searchsorted(-ends, -at, side="left"))  # words that go on here
+            state[:n, :-1], begun[:n, :-1] = state[:n, 1:], begun[:n, 1:]
+            state[:n, -1], begun[:n, -1] = 1, 1.0
+            state[:n] = self.pieces.next[state[:n], columns[:n, at, None]]
+            piece = self.pieces.row[state[:n]]
+            chance = self.chances[piece] * (piece > 0)[..., None]
+            chance[:, -1] = self.chances[piece[:, -1]]  # a single letter counts even if no piece has it
+            reached = (begun[:n] * chance).sum(axis=1)
+            begun[:n] /= reached[:, None]
+            total[:n] += np.log(reached)
+        found = np.empty_like(total)
+        found[[i for i, _ in words]] = total
         return found
 
     def documents(self, texts: Sequence[str], table: WordScores) -> list[tuple[str, float]]:

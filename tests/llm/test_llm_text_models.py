@@ -147,6 +147,26 @@ def test_forward_pass_sums_all_segmentations():
     assert np.allclose(sums, [total("^" + w) for w in words])
 
 
+def test_words_of_any_length_are_summed_as_a_whole():
+    import numpy as np
+
+    rng = random.Random(9)
+    vocabulary = ["^", *"abc", "ab", "^ab", "bca", "abcabcabcabcabcabcabcabc"]
+    model = language.LanguageModel(vocabulary)
+    model.languages, model.pieces = ["x", "y"], language.Pieces(vocabulary)
+    model.chances = np.array([[0.001 + 0.01 * k, 0.09 - 0.01 * k] for k in range(len(vocabulary) + 1)])
+    words = ["".join(rng.choice("abcz") for _ in range(n)) for n in (1, 7, 24, 25, 26, 31, 32, 70, 40)] + ["abc" * 20]
+
+    def total(word, k):
+        sums = [1.0]
+        for end in range(1, len(word) + 1):
+            sums.append(sum(sums[start] * (model.chances[vocabulary.index(word[start:end]) + 1, k] if word[start:end] in vocabulary
+                                           else model.chances[0, k] * (end - start == 1)) for start in range(max(0, end - 25), end)))
+        return np.log(sums[-1])
+
+    assert np.allclose(model.score_words(words), [[total("^" + w, k) for k in (0, 1)] for w in words])
+
+
 def test_languages_of_documents_not_seen(spark):
     rng = random.Random(8)
     letters = {"aa": "aeiklmno", "bb": "aeiprstu"}  # two made-up languages
@@ -154,7 +174,7 @@ def test_languages_of_documents_not_seen(spark):
     model = language.LanguageModel(vocabulary).fit([(k, invented(rng, v, 60)) for k, v in letters.items() for _ in range(30)],
                                                    {"aa": 0.5, "bb": 0.5})
     rows = [(i, invented(rng, letters[("aa", "bb")[i % 2]], 20)) for i in range(100)]
-    rows += [(100, None), (101, ""), (102, "12 ..."), (103, "ka" * 3000)]
+    rows += [(100, None), (101, ""), (102, "12 ... ½ ² Ⅷ"), (103, "ka" * 3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("lang_pred", F.lit(1))
     got = {r.doc_id: (r.lang_pred, r.lang_score) for r in language.identify_languages(docs, model).collect()}
     assert sum(got[i][0] == ("aa", "bb")[i % 2] for i in range(100)) >= 99
