@@ -10,19 +10,17 @@ in a language as its words together.
 from __future__ import annotations
 
 import re
-import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-# Numerals such as fractions and Roman ones, which count as word characters but are no letters.
-NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
-WORD = re.compile(rf"[^\W\d_{NUMERALS}]+")
+WORD = regex.compile(r"\p{L}+")  # letters only: numerals such as fractions and Roman ones are none
 UNKNOWN = "und"
 LONGEST = 24  # letters of a piece; longer words are learned in runs of this length
 
