@@ -23,7 +23,9 @@ from reelhouse.plans import analyses as A
 from reelhouse.plans import removals as R
 from reelhouse.plans import token_analyses as T
 from reelhouse.plans import warehouse as W
+from reelhouse.plans.changes import compare_stars, current_states
 from reelhouse.plans.history import apply_states, batch_states, export_states
+from reelhouse.plans.incremental import reload_star
 from reelhouse.plans.opened import WAREHOUSE_VIEWS, describe_tables, open_warehouse, relation_sizes
 from reelhouse.plans.profile import profile_batches
 from reelhouse.plans.staged_files import correct_files, record_outcomes, stage_new_files
@@ -515,6 +517,14 @@ def content_history(spark, data_dir):
     return store.read("content_history")
 
 
+def published_changes(spark, data_dir):
+    """What the later batches change in the published catalogue: titles added and removed, and every changed value."""
+    load, staging = W.published_load(spark, data_dir), S.read_staging(spark, data_dir)
+    states = current_states(content_history(spark, data_dir), staging)
+    version = reload_star(states, load, {"job": "published_changes", "from_version": load.version})
+    return compare_stars(load.star, W.open_load(load.store, version).star)
+
+
 def update_repeat_report(spark, data_dir):
     """Export rows sent more than once (equal in all 14 columns), with their copies."""
     updates = S.read_updates(spark, data_dir)
