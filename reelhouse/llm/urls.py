@@ -1,24 +1,27 @@
 """URL filtering by a tree of path templates per host.
 
-Curated rules (host and path prefix, allow or block) decide the URLs they fit. They
-also serve as labels: each host's paths are generalised into templates, in which
-segments that vary become ``*``, and a template whose labelled URLs are mostly
-blocked is rejected as a whole. Templates without labels lean on their host, so a host
-that is mostly blocked takes its unlabelled templates with it. Everything is DataFrame
-work on counts; no page content is read.
+Curated rules (host and path prefix, allow or block) decide the URLs they fit, and serve as labels for the others. Each host's
+paths form a tree, level by level: a segment that holds a fair share of its branch stays, all others become one wildcard, and the
+next level is split under the branches so made. Branches of the same shape on different hosts are merged where their
+labels agree statistically, so a host without labels learns from hosts that are laid out alike. A template whose labels are mostly
+blocked is rejected as a whole. Everything is DataFrame work on counts; no page content is read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from reelhouse.llm.common import set_aside, staged
+
 WILDCARD = "*"
-# Tasks over which the URLs of one host are dealt when a table by host is joined to them.
-SPREAD = 32
+# Stands for everything below the deepest level of a tree.
+REST = "**"
+# A key with over 1 / LANES of all rows is busy: its rows are dealt over lanes, each as large as such a share.
+LANES = 64
 
 
 def url_host(url: Column) -> Column:
@@ -45,69 +48,96 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return found
 
 
-def join_spread(urls: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join ``table``, which has one small row per key, to ``urls`` without gathering a busy host in one task.
+def join_spread(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join ``table``, with few small rows per value of ``keys[0]``, to ``rows`` without gathering a busy value in one task.
+
+    Only busy values, of which there are fewer than ``LANES``, are broadcast, and only their rows of ``table`` are copied, once for
+    each of their lanes. ``rows`` has ``_deal``, a number that deals them evenly.
+    """
+    key = keys[0]
+    total = rows.agg(F.count(F.lit(1)).alias("n")).scalar()
+    busy = F.broadcast(rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) * LANES / total).alias("_lanes")).filter(F.col("_lanes") > 1))
+    lanes = F.coalesce("_lanes", F.lit(1).cast("long"))
+    dealt = rows.join(busy, key, "left").withColumn("_lane", F.pmod("_deal", lanes)).drop("_lanes")
+    copies = table.join(busy, key, "left").withColumn(
+        "_lane", F.explode(F.sequence(F.lit(0).cast("long"), lanes - 1))).drop("_lanes")
+    return dealt.join(copies, [*keys, "_lane"], "left").drop("_lane")
+
+
+def template_of(segments: Column, nodes: Column, depth: int) -> Column:
+    """The path through its host's tree: segments found among the ``nodes`` stay, others become wildcards.
 
-    ``urls`` has ``_salt``, a number below ``SPREAD`` that deals the URLs of one host evenly.
+    ``segments`` is the path split at slashes; a node is the template down to a segment that stays. Empty segments always stay.
     """
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
-    return urls.join(copies, [*keys, "_salt"], how)
+    def step(above: Column, segment: Column) -> Column:
+        node = F.concat(above, F.lit("/"), segment)
+        return F.when((segment == "") | F.array_contains(nodes, node), node).otherwise(F.concat(above, F.lit("/" + WILDCARD)))
+
+    walked = F.aggregate(F.slice(segments, 2, depth), F.lit(""), step)
+    return F.when(F.size(segments) > depth + 1, F.concat(walked, F.lit("/" + REST))).otherwise(walked)
 
 
-def path_templates(urls: DataFrame, least_share: float = 0.05) -> DataFrame:
-    """Add ``template`` to ``urls`` (host, path, _salt, ...): the path with its variable segments as wildcards.
+def path_trees(urls: DataFrame, depth: int = 4, least_share: float = 0.05) -> DataFrame:
+    """(host, nodes): the segments that stay in each host's tree, each written as the template that leads to it.
 
-    A segment stays as it is when at least ``least_share`` of its host's URLs, and more than one, have it at
-    that depth. So a host keeps at most ``1 / least_share`` segments per depth.
+    ``urls`` has host and path. A segment stays when more than one URL and at least ``least_share`` of those in its branch have it,
+    so a branch splits into at most ``1 / least_share`` segments and a wildcard. Levels below ``depth`` aren't split.
     """
-    split = urls.withColumn("_segments", F.split("path", "/"))
-    at_depth = split.groupBy("host", "_segments", "path").agg(F.count(F.lit(1)).alias("n")).select(
-        "host", "n", F.posexplode("_segments").alias("depth", "segment"))
-    counts = at_depth.groupBy("host", "depth", "segment").agg(F.sum("n").alias("n"))
-    hosts = urls.groupBy("host").agg(F.count(F.lit(1)).alias("urls"))
-    fixed = (counts.join(hosts, "host").filter((F.col("n") >= least_share * F.col("urls")) & (F.col("n") > 1))
-             .groupBy("host").agg(F.collect_set(F.concat_ws("/", "depth", "segment")).alias("_fixed")))
-    template = F.array_join(F.transform("_segments", lambda s, i: F.when(
-        (s == "") | F.array_contains(F.coalesce("_fixed", F.array().cast("array<string>")), F.concat_ws("/", i, s)), s)
-        .otherwise(WILDCARD)), "/")
-    return join_spread(split, fixed, ["host"], "left").withColumn("template", template).drop("_segments", "_fixed")
+    heads = staged(urls.groupBy("host", F.slice(F.split("path", "/"), 1, depth + 1).alias("segments"))
+                   .agg(F.count(F.lit(1)).alias("urls")).withColumn("_deal", F.xxhash64("segments")))
+    none = F.array().cast("array<string>")
+    trees = heads.select("host", none.alias("nodes")).limit(0)
+    for level in range(1, depth + 1):
+        deeper = join_spread(heads.filter(F.size("segments") > level), trees, ["host"])
+        above = template_of(F.slice("segments", 1, level), F.coalesce("nodes", none), depth)
+        counts = deeper.groupBy("host", above.alias("branch"), F.get("segments", F.lit(level)).alias("segment")).agg(
+            F.sum("urls").alias("urls"))
+        branches = counts.groupBy("host", "branch").agg(F.sum("urls").alias("all_urls"))
+        repeated = counts.filter((F.col("urls") > 1) & (F.col("segment") != "")).withColumn("_deal", F.xxhash64("segment"))
+        stay = join_spread(repeated, branches, ["host", "branch"]).filter(F.col("urls") >= least_share * F.col("all_urls"))
+        found = stay.select("host", F.concat_ws("/", "branch", "segment").alias("node"))
+        known = trees.select("host", F.explode("nodes").alias("node"))
+        trees = staged(known.unionByName(found).groupBy("host").agg(F.collect_set("node").alias("nodes")))
+    return trees
 
 
 def template_purity(urls: DataFrame, strength: float = 5.0) -> DataFrame:
-    """(host, template, purity): the smoothed share of blocked URLs among a template's labelled ones.
+    """(host, template, purity): the smoothed share of blocked URLs among the labelled ones of a branch.
 
-    ``urls`` has host, template and blocked (true, false or NULL for unlabelled). Labelled branches of one host
-    whose blocked shares don't differ significantly from the host's are merged and share its counts. Each share is then
-    drawn towards the host's share of blocked URLs among all its URLs, as if by ``strength`` more labels.
+    ``urls`` has host, template and blocked (true, false or NULL for unlabelled). Branches with the same template on different hosts
+    are merged and share their labels, except a branch whose blocked share differs significantly (at 5 %) from theirs: it keeps its
+    own. Merged shares are drawn towards the host's share of blocked URLs among all its URLs, a branch's own towards
+    the merged one, as if by ``strength`` more labels.
     """
-    branches = urls.groupBy("host", "template").agg(
-        F.count(F.lit(1)).alias("urls"), F.count("blocked").alias("labelled"), F.count_if("blocked").alias("bad"))
-    host = Window.partitionBy("host")
-    branches = branches.withColumns({
-        "host_labelled": F.sum("labelled").over(host), "host_bad": F.sum("bad").over(host),
-        "usual": F.sum("bad").over(host) / F.sum("urls").over(host)})
-    share, pooled = F.try_divide("bad", "labelled"), F.try_divide("host_bad", "host_labelled")
-    alike = (F.col("labelled") > 0) & (F.pow(share - pooled, 2) * F.col("labelled") <= 3.84 * pooled * (1 - pooled))
-    bad = F.when(alike, F.col("host_bad")).otherwise(F.col("bad"))
-    labelled = F.when(alike, F.col("host_labelled")).otherwise(F.col("labelled"))
-    return branches.select("host", "template", ((bad + strength * F.col("usual")) / (labelled + strength)).alias("purity"))
-
-
-def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], most_blocked: float = 0.5) -> DataFrame:
+    counted = [F.count("blocked").alias("labelled"), F.count_if("blocked").alias("bad")]
+    branches = staged(urls.groupBy("host", "template").agg(F.count(F.lit(1)).alias("urls"), *counted)
+                      .withColumn("_deal", F.xxhash64("host", "template")))
+    hosts = branches.groupBy("host").agg((F.sum("bad") / F.sum("urls")).alias("usual"))
+    alike = branches.groupBy("template").agg(F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad"))
+    joined = join_spread(join_spread(branches, hosts, ["host"]), alike, ["template"])
+    merged = (F.col("all_bad") + strength * F.col("usual")) / (F.col("all_labelled") + strength)
+    share, pooled = F.try_divide("bad", "labelled"), F.try_divide("all_bad", "all_labelled")
+    differs = F.pow(share - pooled, 2) * F.col("labelled") > 3.84 * pooled * (1 - pooled)
+    own = (F.col("bad") + strength * merged) / (F.col("labelled") + strength)
+    return joined.select("host", "template", F.when(differs, own).otherwise(merged).alias("purity"))
+
+
+def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], most_blocked: float = 0.7, depth: int = 4) -> DataFrame:
     """Judge the ``url`` of every row of ``pages``: adds host, path, rule, template, purity and verdict.
 
     The verdict (``allow`` or ``block``) is the longest fitting rule's. Other URLs are blocked when their template's
-    purity is over ``most_blocked``. A URL that is NULL or has no ``://`` has an empty host and path, and is judged with
-    all others of that kind. Columns of these names are replaced; all others stay.
+    purity is over ``most_blocked``, so one with mixed labels is allowed; the trees have ``depth`` levels. A URL that is NULL or has no ``://`` has an empty host and path, and is judged with
+    all others of that kind. Repeated rows are judged alike and all stay; an empty table gives an empty result. Columns of ``pages``
+    called like an added one get a number, such as ``host_1``; all others keep their names.
     """
-    pages = pages.drop("host", "path", "rule", "template", "purity", "verdict")
-    urls = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
-    urls = urls.withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
+    pages = set_aside(pages, "host", "path", "rule", "template", "purity", "verdict")
     plain = [F.col(f"`{f.name}`") for f in pages.schema if isinstance(f.dataType, AtomicType)]
-    urls = urls.withColumns({"blocked": F.col("_rule.verdict") == "block",
-                             "_salt": F.pmod(F.xxhash64(*plain), F.lit(SPREAD).cast("long"))})
-    urls = path_templates(urls)
-    judged = join_spread(urls, template_purity(urls), ["host", "template"])
+    urls = pages.select(F.struct("*").alias("page"), url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"),
+                        F.xxhash64(*plain).alias("_deal"))
+    urls = urls.withColumn("ruled", matching_rule(F.col("host"), F.col("path"), rules))
+    nodes = F.coalesce("nodes", F.array().cast("array<string>"))
+    urls = join_spread(urls, path_trees(urls, depth), ["host"]).withColumn("template", template_of(F.split("path", "/"), nodes, depth))
+    labelled = urls.select("host", "template", (F.col("ruled.verdict") == "block").alias("blocked"))
     learned = F.when(F.col("purity") > most_blocked, "block").otherwise("allow")
-    return judged.select(*pages.columns, "host", "path", "_rule.rule", "template", "purity",
-                         F.coalesce("_rule.verdict", learned).alias("verdict"))
+    return join_spread(urls, template_purity(labelled), ["host", "template"]).select(
+        "page.*", "host", "path", "ruled.rule", "template", "purity", F.coalesce("ruled.verdict", learned).alias("verdict"))
