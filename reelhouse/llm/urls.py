@@ -48,18 +48,22 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return found
 
 
-def join_spread(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+def busy_values(rows: DataFrame, key: str) -> DataFrame:
+    """(key, lanes) of the fewer than ``LANES`` values of ``key`` that are busy in ``rows``; counted once and stored."""
+    counts = staged(rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")))
+    lanes = F.ceil(F.col("n") * LANES / counts.agg(F.sum("n").alias("n")).scalar())
+    return staged(counts.select(key, lanes.alias("_lanes")).filter(F.col("_lanes") > 1))
+
+
+def join_spread(rows: DataFrame, table: DataFrame, keys: list[str], busy: DataFrame) -> DataFrame:
     """Left join ``table``, with few small rows per value of ``keys[0]``, to ``rows`` without gathering a busy value in one task.
 
-    Only busy values, of which there are fewer than ``LANES``, are broadcast, and only their rows of ``table`` are copied, once for
+    Only ``busy``, which ``busy_values`` bounds, is broadcast, and only rows of ``table`` with busy values are copied, once for
     each of their lanes. ``rows`` has ``_deal``, a number that deals them evenly.
     """
-    key = keys[0]
-    total = rows.agg(F.count(F.lit(1)).alias("n")).scalar()
-    busy = F.broadcast(rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) * LANES / total).alias("_lanes")).filter(F.col("_lanes") > 1))
     lanes = F.coalesce("_lanes", F.lit(1).cast("long"))
-    dealt = rows.join(busy, key, "left").withColumn("_lane", F.pmod("_deal", lanes)).drop("_lanes")
-    copies = table.join(busy, key, "left").withColumn(
+    dealt = rows.join(F.broadcast(busy), keys[0], "left").withColumn("_lane", F.pmod("_deal", lanes)).drop("_lanes")
+    copies = table.join(F.broadcast(busy), keys[0], "left").withColumn(
         "_lane", F.explode(F.sequence(F.lit(0).cast("long"), lanes - 1))).drop("_lanes")
     return dealt.join(copies, [*keys, "_lane"], "left").drop("_lane")
 
@@ -85,16 +89,17 @@ def path_trees(urls: DataFrame, depth: int = 4, least_share: float = 0.05) -> Da
     """
     heads = staged(urls.groupBy("host", F.slice(F.split("path", "/"), 1, depth + 1).alias("segments"))
                    .agg(F.count(F.lit(1)).alias("urls")).withColumn("_deal", F.xxhash64("segments")))
+    busy = busy_values(heads, "host")
     none = F.array().cast("array<string>")
     trees = heads.select("host", none.alias("nodes")).limit(0)
     for level in range(1, depth + 1):
-        deeper = join_spread(heads.filter(F.size("segments") > level), trees, ["host"])
+        deeper = join_spread(heads.filter(F.size("segments") > level), trees, ["host"], busy)
         above = template_of(F.slice("segments", 1, level), F.coalesce("nodes", none), depth)
         counts = deeper.groupBy("host", above.alias("branch"), F.get("segments", F.lit(level)).alias("segment")).agg(
             F.sum("urls").alias("urls"))
         branches = counts.groupBy("host", "branch").agg(F.sum("urls").alias("all_urls"))
         repeated = counts.filter((F.col("urls") > 1) & (F.col("segment") != "")).withColumn("_deal", F.xxhash64("segment"))
-        stay = join_spread(repeated, branches, ["host", "branch"]).filter(F.col("urls") >= least_share * F.col("all_urls"))
+        stay = join_spread(repeated, branches, ["host", "branch"], busy).filter(F.col("urls") >= least_share * F.col("all_urls"))
         found = stay.select("host", F.concat_ws("/", "branch", "segment").alias("node"))
         known = trees.select("host", F.explode("nodes").alias("node"))
         trees = staged(known.unionByName(found).groupBy("host").agg(F.collect_set("node").alias("nodes")))
@@ -114,7 +119,8 @@ def template_purity(urls: DataFrame, strength: float = 5.0) -> DataFrame:
                       .withColumn("_deal", F.xxhash64("host", "template")))
     hosts = branches.groupBy("host").agg((F.sum("bad") / F.sum("urls")).alias("usual"))
     alike = branches.groupBy("template").agg(F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad"))
-    joined = join_spread(join_spread(branches, hosts, ["host"]), alike, ["template"])
+    joined = join_spread(branches, hosts, ["host"], busy_values(branches, "host"))
+    joined = join_spread(joined, alike, ["template"], busy_values(branches, "template"))
     merged = (F.col("all_bad") + strength * F.col("usual")) / (F.col("all_labelled") + strength)
     share, pooled = F.try_divide("bad", "labelled"), F.try_divide("all_bad", "all_labelled")
     differs = F.pow(share - pooled, 2) * F.col("labelled") > 3.84 * pooled * (1 - pooled)
@@ -126,9 +132,10 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], most_blocked
     """Judge the ``url`` of every row of ``pages``: adds host, path, rule, template, purity and verdict.
 
     The verdict (``allow`` or ``block``) is the longest fitting rule's. Other URLs are blocked when their template's
-    purity is over ``most_blocked``, so one with mixed labels is allowed; the trees have ``depth`` levels. A URL that is NULL or has no ``://`` has an empty host and path, and is judged with
-    all others of that kind. Repeated rows are judged alike and all stay; an empty table gives an empty result. Columns of ``pages``
-    called like an added one get a number, such as ``host_1``; all others keep their names.
+    purity is over ``most_blocked``, so one with mixed labels is allowed; the trees have ``depth`` levels. A URL that is NULL
+    or has no ``://`` has an empty host and path, and is judged with all others of that kind. Repeated rows are judged
+    alike and all stay; an empty table gives an empty result. Columns of ``pages`` called like an added one get a
+    number, such as ``host_1``; all others keep their names.
     """
     pages = set_aside(pages, "host", "path", "rule", "template", "purity", "verdict")
     plain = [F.col(f"`{f.name}`") for f in pages.schema if isinstance(f.dataType, AtomicType)]
@@ -136,8 +143,10 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], most_blocked
                         F.xxhash64(*plain).alias("_deal"))
     urls = urls.withColumn("ruled", matching_rule(F.col("host"), F.col("path"), rules))
     nodes = F.coalesce("nodes", F.array().cast("array<string>"))
-    urls = join_spread(urls, path_trees(urls, depth), ["host"]).withColumn("template", template_of(F.split("path", "/"), nodes, depth))
+    busy = busy_values(urls, "host")
+    urls = join_spread(urls, path_trees(urls, depth), ["host"], busy).withColumn(
+        "template", template_of(F.split("path", "/"), nodes, depth))
     labelled = urls.select("host", "template", (F.col("ruled.verdict") == "block").alias("blocked"))
     learned = F.when(F.col("purity") > most_blocked, "block").otherwise("allow")
-    return join_spread(urls, template_purity(labelled), ["host", "template"]).select(
+    return join_spread(urls, template_purity(labelled), ["host", "template"], busy).select(
         "page.*", "host", "path", "ruled.rule", "template", "purity", F.coalesce("ruled.verdict", learned).alias("verdict"))
