@@ -66,3 +66,31 @@ def test_late_rows(spark, scratch_dir):
     out = run_twice(spark, scratch_dir, lambda l, s: batches.late_rows(spark, l, f"{s}/state", f"{s}/ckpt"))
     got = [(r.batch_id, r.show_id, r.delay_seconds) for r in out.collect()]
     assert got == [(1, "b", int((ts(40) - ts(0, 3)).total_seconds()))]
+
+
+def test_many_small_parts_become_one_and_results_stay(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(batches, "MOST_PARTS", 2)
+    latest = run_twice(spark, scratch_dir, lambda l, s: batches.latest_state(spark, l, f"{s}/latest", f"{s}/ckpt"))
+    assert {r.show_id: r.rating for r in latest.collect()} == {"a": "R", "b": "TV-MA", "c": "PG"}
+    store = batches.EpochTables(spark, f"{scratch_dir}/latest").store
+    assert len(store.table_paths("latest")) == 1
+
+
+def test_a_title_found_later_in_a_lower_batch_is_new_there(spark, scratch_dir):
+    # Invented rows: z arrives in batch 3, then late in batch 2, then in batch 1 together with a new title.
+    landing, known = f"{scratch_dir}/landing", spark.createDataFrame([("k",)], "show_id string")
+    steps = [[row(3, "z", ts(60), ts(60, 1)), row(3, "k", ts(60), ts(60, 1))], [row(2, "z", ts(31), ts(61))],
+             [row(1, "z", ts(0), ts(62)), row(1, "y", ts(0), ts(62))]]
+    for rows in steps:
+        land(spark, landing, [rows])
+        out = batches.batch_additions(spark, landing, known, f"{scratch_dir}/state", f"{scratch_dir}/ckpt")
+    got = {r.batch_id: (r.rows, r.titles, r.new_titles) for r in out.collect()}
+    assert got == {1: (2, 2, 2), 2: (1, 1, 0), 3: (2, 2, 0)}
+
+
+def test_copies_are_told_from_rows_that_differ_in_little(spark):
+    # Invented rows that differ in one microsecond, or in NULL and empty text.
+    first = row(1, "a", ts(0), ts(0, 1))
+    near = [first, first, (1, first[1], first[2] + dt.timedelta(microseconds=1), *first[3:]), (*first[:-1], ""), (*first[:-1], None)]
+    rows = spark.createDataFrame(near, UPDATE_SCHEMA)
+    assert rows.select(batches.row_digest()).distinct().count() == 4
