@@ -12,7 +12,6 @@ for a test. Spark then hands each piece the place its length and rank entitle it
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -93,25 +92,28 @@ def fractional_plan(histogram: dict[int, int], capacity: int, rounds: int = 60,
     return plan
 
 
-def _best_fit(left: Counter, capacity: int) -> Counter:
-    """Pack what is left, longest first, each into the fullest sequence with room."""
-    room: list[int] = []  # free tokens of the open sequences, sorted
-    content: dict[int, list[list[int]]] = defaultdict(list)
-    done: Counter = Counter()
+def best_fit(left: Counter, capacity: int) -> Counter:
+    """Pack what is left, longest first, each into the fullest sequence with room.
+
+    Equal lengths go into equally filled sequences in one step, so the work follows the number of different
+    lengths, not of pieces. As the fullest sequence with room takes every further piece that it can hold, the result
+    has as many sequences as packing piece by piece.
+    """
+    held_by: dict[int, Counter] = defaultdict(Counter)  # free tokens -> configurations and their numbers of sequences
     for length in sorted(left, reverse=True):
-        for _ in range(left[length]):
-            at = bisect_left(room, length)
-            free = room.pop(at) if at < len(room) else capacity
-            held = content[free].pop() if content[free] else []
-            held.append(length)
-            if free == length:
-                done[tuple(held)] += 1
-            else:
-                insort(room, free - length)
-                content[free - length].append(held)
-    for sequences in content.values():
-        done.update(tuple(held) for held in sequences)
-    return done
+        pieces = left[length]
+        rooms = [(free, held, times) for free in sorted(held_by) if free >= length for held, times in held_by[free].items()]
+        for free, held, times in [*rooms, (capacity, (), pieces)]:
+            each = free // length
+            for more, sequences in ((each, min(times, pieces // each)), (pieces % each, int(pieces // each < times))):
+                if more and sequences:
+                    held_by[free][held] -= sequences
+                    held_by[free - more * length][held + (length,) * more] += sequences
+                    pieces -= more * sequences
+            if not pieces:
+                break
+        held_by = defaultdict(Counter, {free: +kept for free, kept in held_by.items() if +kept})
+    return sum(held_by.values(), Counter())
 
 
 def packing_plan(histogram: dict[int, int], capacity: int) -> Counter:
@@ -128,7 +130,7 @@ def packing_plan(histogram: dict[int, int], capacity: int) -> Counter:
             plan[held] += whole
             left.subtract({n: k * whole for n, k in counts.items()})
         owed -= int(owed)
-    return plan + _best_fit(+left, capacity)
+    return plan + best_fit(+left, capacity)
 
 
 def token_pieces(docs: DataFrame, vocabulary_file: str, capacity: int = 2048) -> DataFrame:

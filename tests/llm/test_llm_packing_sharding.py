@@ -50,6 +50,24 @@ def test_plan_of_nothing_of_full_and_of_impossible_lengths():
         packing.packing_plan({11: 1}, 10)
 
 
+def test_equal_lengths_packed_at_once_need_no_more_sequences():
+    rng = random.Random(3)
+    for _ in range(200):
+        capacity = rng.choice([10, 37, 100])
+        left = Counter({rng.randint(1, capacity): rng.randint(1, 30) for _ in range(rng.randint(0, 12))})
+        rooms = []  # piece by piece: the free tokens of every sequence
+        for length in sorted(left.elements(), reverse=True):
+            fullest = min((room for room in rooms if room >= length), default=None)
+            if fullest is not None:
+                rooms.remove(fullest)
+            rooms.append((capacity if fullest is None else fullest) - length)
+        plan = packing.best_fit(left, capacity)
+        assert sorted(capacity - sum(held) for held in plan.elements()) == sorted(rooms)
+        assert Counter(length for held in plan.elements() for length in held) == left
+    # A billion pieces of one length take one step.
+    assert packing.best_fit(Counter({1500: 10**9}), 2048) == {(1500,): 10**9}
+
+
 def test_packed_pieces_hold_the_documents(spark):
     texts = [None, "", "one", "one", "word " * 40, "an other text " * 3, "x" * 500]
     rows = [(i if i else None, t, "a", "b", "c") for i, t in enumerate(texts)] + [(3, "one", "a", "b", "c")]
