@@ -1,12 +1,12 @@
 """Bridges from multi-valued cells to their members.
 
 Substring mode pairs each cell with every member whose folded text occurs in the
-cell's folded text. It is answered with equi-joins, never a nested loop: a member
-of at most ``SHORT`` characters is matched against the distinct substrings of that
-length of every cell (the empty member against every cell); a longer member is
-matched on its rarest piece among the cells and then confirmed with ``instr``. The
-pieces are as long as the member allows (4, 8, ... 128 characters): there are only
-so many short ones, and with those the candidates would outgrow the real matches.
+cell's folded text. A member without a comma can only occur inside one listed value, so
+the distinct listed values are searched, each once, and not the cells that repeat them.
+The search is an equi-join, never a nested loop: a member of at most ``SHORT`` characters is
+matched on itself, a longer one on its rarest piece among the values, and each match is
+then confirmed. The pieces are as long as the member allows (4, 8, ... 128 characters): there
+are only so many short ones, and with those the candidates would outgrow the real matches.
 
 Token mode splits a cell at commas, trims outer spaces, drops empty pieces and
 keeps the first spelling of pieces equal ignoring case and accents.
@@ -33,39 +33,50 @@ def _substrings(col: F.Column, length: int) -> F.Column:
     return F.when(n >= length, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
 
 
-def substring_bridge(cells: DataFrame, cell_id: str, cell_name: str,
-                     members: DataFrame, member_id: str, member_name: str) -> DataFrame:
-    """(cell_id, member_id) for every cell containing the member as a substring.
+def _containing(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """(``_t``, ``_mid``) for every text ``_t`` that contains the member's text ``_mf``.
 
-    Text compares ignoring case and accents; ``%`` and ``_`` are ordinary
-    characters. Both inputs are dimension-sized tables.
+    Spark takes an exploded table to be as small as its source. The ``merge`` hints keep it from
+    broadcasting the pieces, which would all have to fit into the memory of the Spark driver.
     """
-    c = cells.select(F.col(cell_id).alias("_cid"), fold(F.col(cell_name)).alias("_cf"))
-    m = members.select(F.col(member_id).alias("_mid"), fold(F.col(member_name)).alias("_mf"))
-    m = m.withColumn("_ml", F.char_length("_mf"))
+    m = members.withColumn("_ml", F.char_length("_mf"))
 
-    # Every distinct substring of each cell of the lengths that members are matched on.
-    all_grams = F.concat(*[F.array_distinct(_substrings(F.col("_cf"), n)) for n in (*range(SHORT + 1), *PIECES)])
-    cell_grams = c.select("_cid", F.explode(all_grams).alias("_g"))
+    # Every distinct substring of each text of the lengths that members are matched on; joined by hash, as matches are confirmed.
+    all_grams = F.concat(*[_substrings(F.col("_t"), n) for n in (*range(SHORT + 1), *PIECES)])
+    text_grams = texts.select("_t", F.explode(all_grams).alias("_g")).select(
+        "_t", F.xxhash64("_g").alias("_g"), (F.char_length("_g") > SHORT).alias("_long"))
 
-    short = m.filter(F.col("_ml") <= SHORT).select("_mid", F.col("_mf").alias("_g"), F.lit(False).alias("_verify"))
+    short = m.filter(F.col("_ml") <= SHORT).select("_mid", "_mf", F.xxhash64("_mf").alias("_g"))
 
-    long_members = m.filter(F.col("_ml") > SHORT)
-    freq = cell_grams.filter(F.char_length("_g") > SHORT).groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))
+    freq = text_grams.filter("_long").groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))
     pieces = _substrings(F.col("_mf"), PIECES[0])
     for length in PIECES[1:]:
         pieces = F.when(F.col("_ml") >= length, _substrings(F.col("_mf"), length)).otherwise(pieces)
-    member_grams = long_members.select("_mid", F.posexplode(pieces).alias("_pos", "_g"))
-    ranked = member_grams.join(freq, "_g", "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
-    rarest = ranked.groupBy("_mid").agg(F.min_by("_g", F.struct("_n", "_pos")).alias("_g"))
-    long_keys = rarest.select("_mid", "_g", F.lit(True).alias("_verify"))
-
-    keys = short.unionByName(long_keys)
-    candidates = cell_grams.join(keys, "_g")
-    need = candidates.filter("_verify").join(c, "_cid").join(m.select("_mid", "_mf"), "_mid")
-    confirmed = need.filter(F.instr(F.col("_cf"), F.col("_mf")) > 0).select("_cid", "_mid")
-    exact = candidates.filter(~F.col("_verify")).select("_cid", "_mid")
-    return exact.unionByName(confirmed).select(F.col("_cid").alias(cell_id), F.col("_mid").alias(member_id))
+    member_grams = m.filter(F.col("_ml") > SHORT).select("_mid", "_mf", F.posexplode(pieces).alias("_pos", "_g")).select(
+        "_mid", "_mf", "_pos", F.xxhash64("_g").alias("_g"))
+    # A piece that no text has can't lead to a match, nor can its member.
+    ranked = member_grams.join(freq.hint("merge"), "_g", "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
+    rarest = ranked.groupBy("_mid", "_mf").agg(F.min_by("_g", F.struct("_n", "_pos")).alias("_g"))
+
+    keys = short.unionByName(rarest)
+    candidates = text_grams.select("_t", "_g").join(keys.hint("merge"), "_g")
+    return candidates.filter(F.col("_t").contains(F.col("_mf"))).select("_t", "_mid")
+
+
+def substring_bridge(cells: DataFrame, cell_id: str, cell_name: str,
+                     members: DataFrame, member_id: str, member_name: str, with_commas: bool = False) -> DataFrame:
+    """(cell_id, member_id) for every cell containing the member as a substring.
+
+    Text compares ignoring case and accents; ``%`` and ``_`` are ordinary
+    characters. Members hold no comma, unless ``with_commas`` has the cells searched whole.
+    """
+    text = fold(F.col(cell_name))
+    values = F.array(text) if with_commas else F.array_distinct(F.split(text, ","))
+    listed = cells.select(F.col(cell_id).alias("_cid"), F.explode(values).alias("_t"))
+    found = _containing(listed.select("_t").distinct(),
+                        members.select(F.col(member_id).alias("_mid"), fold(F.col(member_name)).alias("_mf")))
+    pairs = listed.join(found.hint("merge"), "_t").select("_cid", "_mid").distinct()
+    return pairs.select(F.col("_cid").alias(cell_id), F.col("_mid").alias(member_id))
 
 
 def token_bridge(cells: DataFrame, cell_id: str, cell_name: str) -> DataFrame:
