@@ -8,6 +8,7 @@ from reelhouse.plans.star import Star
 SEARCHES = {
     "member_bridge_substring": lambda star: A.dimension_bridge(star, "dim_country", "country_id", "country_name"),
     "country_summary": A.country_summary,
+    "top_countries": A.top_countries,
     "top_directors": A.top_directors,
 }
 
