@@ -10,6 +10,7 @@ SEARCHES = {
     "country_summary": A.country_summary,
     "top_countries": A.top_countries,
     "top_directors": A.top_directors,
+    "market_format_mix": A.market_format_mix,
 }
 
 
