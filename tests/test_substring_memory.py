@@ -11,6 +11,7 @@ SEARCHES = {
     "top_countries": A.top_countries,
     "top_directors": A.top_directors,
     "market_format_mix": A.market_format_mix,
+    "top_genres_by_country": A.top_genres_by_country,
 }
 
 
