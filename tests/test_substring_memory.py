@@ -3,6 +3,7 @@
 import pytest
 
 from reelhouse.plans import analyses as A
+from reelhouse.plans.report_run import report_queries
 from reelhouse.plans.star import Star
 
 SEARCHES = {
@@ -12,6 +13,7 @@ SEARCHES = {
     "top_directors": A.top_directors,
     "market_format_mix": A.market_format_mix,
     "top_genres_by_country": A.top_genres_by_country,
+    "analysis_report_run": report_queries,
 }
 
 
