@@ -3,6 +3,7 @@
 import pytest
 
 from reelhouse.plans import analyses as A
+from reelhouse.plans import opened
 from reelhouse.plans.report_run import report_queries
 from reelhouse.plans.star import Star
 
@@ -58,3 +59,9 @@ def test_pieces_of_names_are_not_broadcast(star, monkeypatch, name):
     monkeypatch.setattr(A, "materialise", lambda df: kept.append(df) or df)
     SEARCHES[name](star)
     assert kept and not any(map(broadcasts_pieces, kept))
+
+
+def test_the_published_summary_view_broadcasts_no_pieces(star):
+    for name, table in star.tables().items():
+        table.createOrReplaceTempView(name)
+    assert not broadcasts_pieces(star.fact_catalog.sparkSession.sql(opened.COUNTRY_SUMMARY))
