@@ -1,6 +1,7 @@
 """What a load shuffles and stores: numbers where texts aren't needed, and compressed tables."""
 
 from reelhouse.operators.cleansing import CONTENT_COLUMNS, content_version_key
+from reelhouse.plans.star import build_member_dimensions
 
 
 def test_content_versions_are_told_apart_by_two_numbers(spark):
@@ -10,3 +11,11 @@ def test_content_versions_are_told_apart_by_two_numbers(spark):
     assert [kind for _, kind in keys.dtypes] == ["bigint", "bigint"]
     same, again, moved, other = map(tuple, keys.collect())
     assert same == again and len({same, moved, other}) == 3
+
+
+def test_a_member_is_spelled_as_on_its_earliest_row(spark):
+    rows = [("Ram", "Ardu", "Dramas", None, i) for i in range(300)] + [("RAM", "Ardü", "Dramas", None, -1)]
+    staged = spark.createDataFrame(rows, "director string, country string, listed_in string, date_added string, source_seq long")
+    members = build_member_dimensions(staged)
+    assert [tuple(r) for r in members["dim_director"].collect()] == [(1, "RAM", -1)]
+    assert [tuple(r) for r in members["dim_country"].collect()] == [(1, "Ardü", -1)]
