@@ -1,6 +1,7 @@
 """What a load shuffles and stores: numbers where texts aren't needed, and compressed tables."""
 
 from reelhouse.operators.cleansing import CONTENT_COLUMNS, content_version_key
+from reelhouse.plans.history import apply_states, export_states
 from reelhouse.plans.star import build_member_dimensions
 
 
@@ -19,3 +20,16 @@ def test_a_member_is_spelled_as_on_its_earliest_row(spark):
     members = build_member_dimensions(staged)
     assert [tuple(r) for r in members["dim_director"].collect()] == [(1, "RAM", -1)]
     assert [tuple(r) for r in members["dim_country"].collect()] == [(1, "Ardü", -1)]
+
+
+def test_history_states_are_stored_as_compressed_tables(spark, scratch_dir, monkeypatch):
+    from reelhouse.plans import history
+    from reelhouse.sources.storage import VersionedStore
+
+    kept = []
+    monkeypatch.setattr(history, "publish", lambda store, tables, meta: kept.append(tables["title_states"]))
+    staged = spark.createDataFrame([("s1", *[None] * 10, 1)], "show_id string, type string, title string, director string, "
+                                   "country string, date_added string, release_year int, rating string, duration string, "
+                                   "listed_in string, description string, source_seq long")
+    apply_states(VersionedStore(spark, scratch_dir), export_states(staged))
+    assert all(f.endswith(".parquet") for f in kept[0].inputFiles()) and kept[0].inputFiles()
