@@ -33,3 +33,44 @@ def test_history_states_are_stored_as_compressed_tables(spark, scratch_dir, monk
                                    "listed_in string, description string, source_seq long")
     apply_states(VersionedStore(spark, scratch_dir), export_states(staged))
     assert all(f.endswith(".parquet") for f in kept[0].inputFiles()) and kept[0].inputFiles()
+
+
+def _staged(spark):
+    from reelhouse.sources.tables import STAGING_SCHEMA
+    from tests.fixtures import staging_rows
+
+    return spark.createDataFrame(staging_rows(), STAGING_SCHEMA)
+
+
+def test_facts_pass_the_load_without_texts(spark, monkeypatch):
+    from reelhouse.operators.cleansing import cleanse
+    from reelhouse.plans import star
+
+    numbered = []
+    with_dense_id = star.with_dense_id
+    monkeypatch.setattr(star, "with_dense_id", lambda df, name, order: numbered.append((name, df)) or with_dense_id(df, name, order))
+    load = star.build_star(cleanse(_staged(spark)))
+    facts = dict(numbered)["fact_id"]
+    assert not [c for c, kind in facts.dtypes if kind == "string"]
+    assert [(r.show_id, r.title, r.row_num) for r in load.duplicates.collect()] == [("s7", "ALPHA", 2)]
+
+
+def test_titles_that_share_only_a_hash_are_no_duplicates(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from reelhouse.plans import star
+
+    monkeypatch.setattr(star, "title_hash", lambda: F.lit(1).cast("long").alias(star.TITLE_HASH))
+    content = spark.createDataFrame([(1, "s1", "One"), (2, "s2", "Two"), (3, "s3", "ONE"), (4, "s4", None), (5, "s5", None)],
+                                    "content_id long, show_id string, title string")
+    fact = spark.createDataFrame([(i, i, None, None, None, None, 2020, i, i) for i in range(1, 6)],
+                                 "fact_id long, content_id long, director_id long, country_id long, category_id long, "
+                                 "date_id long, release_year int, source_seq long, first_seq long")
+    found = star.find_duplicates(fact, content).collect()
+    assert sorted((r.fact_id, r.show_id, r.row_num) for r in found) == [(3, "s3", 2), (5, "s5", 2)]
+
+
+def test_each_member_dimension_is_a_table_of_its_own(spark):
+    members = build_member_dimensions(_staged(spark))
+    files = [set(table.inputFiles()) for table in members.values()]
+    assert all(files) and len(set.union(*files)) == sum(map(len, files))
