@@ -74,3 +74,15 @@ def test_each_member_dimension_is_a_table_of_its_own(spark):
     members = build_member_dimensions(_staged(spark))
     files = [set(table.inputFiles()) for table in members.values()]
     assert all(files) and len(set.union(*files)) == sum(map(len, files))
+
+
+def test_a_load_writes_its_content_once(spark, scratch_dir, monkeypatch):
+    from reelhouse.plans.warehouse import full_load
+    from reelhouse.sources import storage
+
+    copied = []
+    write_table = storage.write_table
+    monkeypatch.setattr(storage, "write_table", lambda df, path: copied.append(path.rsplit("/", 1)[1]) or write_table(df, path))
+    load = full_load(_staged(spark), storage.VersionedStore(spark, scratch_dir))
+    assert "fact_catalog" in copied and "dim_content" not in copied
+    assert load.star.dim_content.count() == 9 and load.store.table_paths("dim_content")[0].startswith(scratch_dir)
