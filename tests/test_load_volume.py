@@ -86,3 +86,39 @@ def test_a_load_writes_its_content_once(spark, scratch_dir, monkeypatch):
     load = full_load(_staged(spark), storage.VersionedStore(spark, scratch_dir))
     assert "fact_catalog" in copied and "dim_content" not in copied
     assert load.star.dim_content.count() == 9 and load.store.table_paths("dim_content")[0].startswith(scratch_dir)
+
+
+def test_repeats_are_found_without_shuffling_all_facts(spark, monkeypatch):
+    from reelhouse.operators.cleansing import cleanse
+    from reelhouse.plans import star
+
+    load = star.build_star(cleanse(_staged(spark)))
+    kept = []
+    monkeypatch.setattr(star, "stored", lambda df, path=None, keep=star.stored: kept.append(df) or keep(df, path))
+    found = star.find_duplicates(load.fact_before_purge, load.star.dim_content)
+    assert [(r.show_id, r.title, r.row_num) for r in found.collect()] == [("s7", "ALPHA", 2)]
+    shared, similar = kept
+    plan = similar._jdf.queryExecution().executedPlan().toString()
+    assert shared.columns == [star.TITLE_HASH, "director_id", "release_year"] and similar.count() == 2
+    assert "LeftSemi" in plan and "SortMergeJoin" not in plan
+
+
+def test_content_is_numbered_by_half_of_its_hash(spark, monkeypatch):
+    from reelhouse.plans import star
+
+    numbered = []
+    with_dense_id = star.with_dense_id
+    monkeypatch.setattr(star, "with_dense_id", lambda df, name, order: numbered.append(df.columns) or with_dense_id(df, name, order))
+    content = star.build_content(_staged(spark))
+    assert numbered == [["first_seq", "_kv_1"]]
+    assert sorted(r.content_id for r in content.collect()) == list(range(1, content.count() + 1))
+
+
+def test_stored_and_published_tables_are_packed_tightly(spark, scratch_dir):
+    from reelhouse.session import stored
+    from reelhouse.sources.storage import write_table
+
+    for i, write in enumerate((stored, write_table)):
+        write(_staged(spark), f"{scratch_dir}/packed-{i}")
+        files = spark.read.parquet(f"{scratch_dir}/packed-{i}").inputFiles()
+        assert files and all(f.endswith(".zstd.parquet") for f in files)
