@@ -90,3 +90,13 @@ def test_insert_if_absent_keeps_ids_and_continues(spark):
                                   "name string, o int")
     got = {r.name: (r.id, r.is_new) for r in insert_if_absent(dim, "id", "name", cands, ["o"]).collect()}
     assert got == {"Ram": (1, False), "Ana": (2, False), "zoé": (3, True), "Bob": (4, True)}
+
+
+def test_content_keys_are_checked_without_a_broadcast(spark, scratch_dir):
+    from reelhouse.operators.quality import orphans
+
+    spark.range(5).toDF("content_id").write.parquet(f"{scratch_dir}/dim")
+    dim, fact = spark.read.parquet(f"{scratch_dir}/dim"), spark.range(7).toDF("content_id")
+    found = orphans(fact, {"content_id": dim}, large=("content_id",))
+    assert "SortMergeJoin" in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [("content_id", 2)]
