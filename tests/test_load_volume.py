@@ -122,3 +122,15 @@ def test_stored_and_published_tables_are_packed_tightly(spark, scratch_dir):
         write(_staged(spark), f"{scratch_dir}/packed-{i}")
         files = spark.read.parquet(f"{scratch_dir}/packed-{i}").inputFiles()
         assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
+def test_history_shuffles_its_texts_once(spark, scratch_dir, monkeypatch):
+    from reelhouse.plans import history
+    from reelhouse.sources.storage import VersionedStore
+
+    plans = []
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(history, "stored", lambda df, keep=history.stored: plans.append(plan(df)) or keep(df))
+    monkeypatch.setattr(history, "publish", lambda store, tables, meta: plans.extend(map(plan, tables.values())))
+    apply_states(VersionedStore(spark, scratch_dir), export_states(_staged(spark)))
+    assert [p.count("Exchange hashpartitioning") for p in plans] == [1, 0, 0]
