@@ -1,5 +1,7 @@
 """What a load shuffles and stores: numbers where texts aren't needed, and compressed tables."""
 
+import pytest
+
 from reelhouse.operators.cleansing import CONTENT_COLUMNS, content_version_key
 from reelhouse.plans.history import apply_states, export_states
 from reelhouse.plans.star import build_member_dimensions
@@ -55,6 +57,23 @@ def test_facts_pass_the_load_without_texts(spark, monkeypatch):
     assert [(r.show_id, r.title, r.row_num) for r in load.duplicates.collect()] == [("s7", "ALPHA", 2)]
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("key", ["_k_dir"])
+def test_names_that_grow_with_the_catalogue_are_not_broadcast_to_facts(spark, monkeypatch, key):
+    from reelhouse.operators.cleansing import cleanse
+    from reelhouse.plans import star
+
+    numbered = []
+    with_dense_id = star.with_dense_id
+    monkeypatch.setattr(star, "with_dense_id", lambda df, name, order: numbered.append((name, df)) or with_dense_id(df, name, order))
+    star.build_star(cleanse(_staged(spark)))
+    joins = [line for line in _plan(dict(numbered)["fact_id"]).splitlines() if "Join" in line and f"[{key}#" in line]
+    assert len(joins) == 1 and "SortMergeJoin" in joins[0]
+
+
 def test_titles_that_share_only_a_hash_are_no_duplicates(spark, monkeypatch):
     from pyspark.sql import functions as F
 
