@@ -61,7 +61,7 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("key", ["_k_dir"])
+@pytest.mark.parametrize("key", ["_k_dir", "_k_cty"])
 def test_names_that_grow_with_the_catalogue_are_not_broadcast_to_facts(spark, monkeypatch, key):
     from reelhouse.operators.cleansing import cleanse
     from reelhouse.plans import star
