@@ -74,6 +74,18 @@ def test_names_that_grow_with_the_catalogue_are_not_broadcast_to_facts(spark, mo
     assert len(joins) == 1 and "SortMergeJoin" in joins[0]
 
 
+def test_the_check_of_member_keys_broadcasts_only_small_dimensions(spark, scratch_dir):
+    from reelhouse.plans.warehouse import FOREIGN_KEYS, check_foreign_keys
+
+    tables = {}
+    spark.createDataFrame([(1,) * 5], ", ".join(f"{k} long" for k in FOREIGN_KEYS)).write.parquet(f"{scratch_dir}/keys")
+    for name in ("fact_catalog", *FOREIGN_KEYS.values()):
+        tables[name] = spark.read.parquet(f"{scratch_dir}/keys")
+    joins = [line for line in _plan(check_foreign_keys(tables)).splitlines() if "LeftAnti" in line]
+    merged = {key for key in FOREIGN_KEYS for line in joins if "SortMergeJoin" in line and f"[{key}#" in line}
+    assert merged == {"content_id", "director_id", "country_id"}
+
+
 def test_titles_that_share_only_a_hash_are_no_duplicates(spark, monkeypatch):
     from pyspark.sql import functions as F
 
