@@ -86,6 +86,20 @@ def test_the_check_of_member_keys_broadcasts_only_small_dimensions(spark, scratc
     assert merged == {"content_id", "director_id", "country_id"}
 
 
+def test_resolved_facts_shuffle_no_titles_for_other_names(spark, monkeypatch):
+    from reelhouse.operators.cleansing import cleanse
+    from reelhouse.plans import star
+
+    load = star.build_star(cleanse(_staged(spark)))
+    resolved = star.resolve_fact(load.fact_before_purge, load.star)
+    joins = [line.split("Join", 1)[1] for line in resolved._jdf.queryExecution().optimizedPlan().toString().splitlines()
+             if "Join LeftOuter" in line]
+    inner = [next(k for k in ("content", "director", "country", "category", "date") if f"{k}_id#" in j) for j in reversed(joins)]
+    assert inner.index("country") < inner.index("director") < inner.index("content")
+    found = {r.source_seq: (r.show_id, r.title, r.director, r.country) for r in resolved.collect()}
+    assert found[2] == ("s2", "Beta", "Ramón Gil", "Spain, India") and len(found) == 9
+
+
 def test_titles_that_share_only_a_hash_are_no_duplicates(spark, monkeypatch):
     from pyspark.sql import functions as F
 
